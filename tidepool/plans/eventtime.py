@@ -102,7 +102,7 @@ def keyed_topn_busiest_sensors(spark: SparkSession, sf_dir: str, n: int = 2, siz
     """
     counted = counted_windows(_timed(spark, sf_dir), size, slide, delay_seconds, rows_per_chunk)
     counts = counted.groupBy("window_start", "window_end", "sensor_id").agg(F.count(F.lit(1)).alias("n"))
-    top = _top_n(counts, n, [F.desc("n"), F.asc("sensor_id")])
+    top = _top_n(counts, n, [F.desc("n"), F.asc_nulls_last("sensor_id")])
     return top.select("window_start", "window_end", F.col("rnk").cast("int"), "sensor_id", "n")
 
 

@@ -232,7 +232,7 @@ ROLLING_MAX_SQL = ROLLING_MIN_SQL.replace("min(vc)", "max(vc)").replace("vc_min"
 ROLLING_MAX_BY_SQL = _LEVELS + """, k AS (SELECT *, max(vc) OVER (PARTITION BY sensor_id ORDER BY arrival, seq
      ROWS UNBOUNDED PRECEDING) AS m FROM r),
 b AS (SELECT k.seq, arg_min(p.seq, (p.arrival, p.seq)) AS best_seq FROM k JOIN r p
-      ON p.sensor_id = k.sensor_id AND p.vc = k.m AND (p.arrival, p.seq) <= (k.arrival, k.seq) GROUP BY k.seq)
+      ON p.sensor_id IS NOT DISTINCT FROM k.sensor_id AND p.vc = k.m AND (p.arrival, p.seq) <= (k.arrival, k.seq) GROUP BY k.seq)
 SELECT b.seq, b.best_seq, x.sensor_id, x.vc, x.ts, x.interval_s FROM b JOIN r x ON x.seq = b.best_seq"""
 
 ROLLING_REDUCE_SQL = _LEVELS + """SELECT seq, sensor_id,
@@ -263,5 +263,5 @@ COUNT_WINDOW_SLIDING_SQL = _LEVELS + """, k AS (SELECT *, row_number() OVER (PAR
    ORDER BY arrival, seq) AS rn FROM r)
 SELECT a.sensor_id, a.rn AS upto, arg_min(b.seq, b.rn) AS first_seq, arg_max(b.seq, b.rn) AS last_seq,
        count(*) AS n, sum(b.vc) AS vc_sum
-FROM k a JOIN k b ON a.sensor_id = b.sensor_id AND b.rn BETWEEN a.rn - 4 AND a.rn
+FROM k a JOIN k b ON a.sensor_id IS NOT DISTINCT FROM b.sensor_id AND b.rn BETWEEN a.rn - 4 AND a.rn
 WHERE a.rn % 2 = 0 GROUP BY a.sensor_id, a.rn"""
