@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
+from tidepool.operators.udfs import keyed_fold
 from tidepool.sources.tables import read_table
 
 ORDER = ["arrival", "seq"]
@@ -265,3 +267,36 @@ SELECT a.sensor_id, a.rn AS upto, arg_min(b.seq, b.rn) AS first_seq, arg_max(b.s
        count(*) AS n, sum(b.vc) AS vc_sum
 FROM k a JOIN k b ON a.sensor_id IS NOT DISTINCT FROM b.sensor_id AND b.rn BETWEEN a.rn - 4 AND a.rn
 WHERE a.rn % 2 = 0 GROUP BY a.sensor_id, a.rn"""
+
+
+# ---- running top-k through a mergeable keyed fold -----------------------------------------------
+
+def _top_k_step(k: int):
+    def step(acc, rec):
+        return sorted([*acc, int(rec["vc"])], reverse=True)[:k]
+    return step
+
+
+def _top_k_merge(k: int):
+    def merge(a, b):
+        return sorted([*list(a), *list(b)], reverse=True)[:k]
+    return merge
+
+
+def topk_running(spark: SparkSession, sf_dir: str, k: int = 3,
+                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """After each reading, the sensor's ``k`` largest levels so far, descending, repeats kept.
+
+    A per-sensor fold with a k-element list as state. Merging two such lists
+    is associative, so hot sensors fold in chunks in parallel and each chunk
+    starts from the merged lists of the chunks before it.
+    """
+    r = _levels(spark, sf_dir).dropDuplicates(["seq"]).select("seq", "arrival", "sensor_id", "vc")
+    out = keyed_fold(r, KEY, ORDER, list, _top_k_step(k), T.ArrayType(T.IntegerType()),
+                     merge=_top_k_merge(k), rows_per_chunk=rows_per_chunk, acc_name="top3")
+    return out.select("seq", "sensor_id", "top3")
+
+
+TOPK_RUNNING_SQL = _LEVELS + """, k AS (SELECT *, list(vc) OVER (PARTITION BY sensor_id ORDER BY arrival, seq
+  ROWS UNBOUNDED PRECEDING) AS l FROM r)
+SELECT seq, sensor_id, list_slice(list_reverse_sort(l), 1, 3) AS top3 FROM k"""
