@@ -11,7 +11,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session("tidepool-tests", cores=8, shuffle_partitions=8)
+    session = local_session("tidepool-tests", cores=8, shuffle_partitions=8,
+                            warehouse=str(tmp_path_factory.mktemp("warehouse")))
     session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()

@@ -7,7 +7,7 @@ stage; no Python touches a row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space trimmed around comma-separated fields: space, tab, LF, CR, FF, VT.
@@ -38,49 +38,56 @@ def csv_fields(value: Column) -> Column:
     return F.split(value, ",", -1)
 
 
-def sensor_line(value: Column) -> Column:
-    """Parse ``id,vc,ts`` text into a struct ``(ok, id, vc, ts)``.
+# The parsers below work in stages of projections. A field that later steps
+# use several times (the split, a trimmed field, the parsed document) is
+# computed in its own projection; Catalyst does not merge projections when
+# that would evaluate a costly expression more than once per row.
 
-    A line parses when it has exactly three fields and, trimmed of white space,
-    the id is non-empty, vc fits an int and ts fits a bigint.
+def _stage(df: DataFrame, **cols: Column) -> DataFrame:
+    keep = [c for c in df.columns if c not in cols]
+    return df.select(*keep, *[c.alias(n) for n, c in cols.items()])
+
+
+def with_sensor_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``ok, id, vc, ts`` parsed from ``id,vc,ts`` text in column ``value``.
+
+    A line parses when it has exactly three comma-separated fields and,
+    trimmed of white space, the id is non-empty, vc fits an int and ts fits
+    a bigint. Fields of lines that do not parse are null.
     """
-    parts = csv_fields(value)
-    three = F.size(parts) == 3
-    sid = F.when(three, trim_ws(parts.getItem(0)))
-    vc = F.when(three, strict_int(trim_ws(parts.getItem(1)), "int"))
-    ts = F.when(three, strict_int(trim_ws(parts.getItem(2)), "bigint"))
-    ok = F.coalesce(three & (F.length(sid) > 0) & vc.isNotNull() & ts.isNotNull(), F.lit(False))
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, sid).alias("id"),
-        F.when(ok, vc).alias("vc"),
-        F.when(ok, ts).alias("ts"),
-    )
-
-
-def stock_line(value: Column) -> Column:
-    """Parse ``stock_code,stock_name,vol`` into ``(ok, stock_code, stock_name, vol)``.
+    df = _stage(df, _f=csv_fields(F.col(value)))
+    df = _stage(df, _n=F.size("_f"), _a=trim_ws(F.get("_f", 0)), _b=trim_ws(F.get("_f", 1)),
+                _c=trim_ws(F.get("_f", 2)))
+    df = _stage(df, _vc=strict_int(F.col("_b"), "int"), _ts=strict_int(F.col("_c"), "bigint"))
+    ok = F.coalesce((F.col("_n") == 3) & (F.length("_a") > 0) & F.col("_vc").isNotNull() & F.col("_ts").isNotNull(),
+                    F.lit(False))
+    df = _stage(df, ok=ok)
+    df = _stage(df, id=F.when(F.col("ok"), F.col("_a")), vc=F.when(F.col("ok"), F.col("_vc")),
+                ts=F.when(F.col("ok"), F.col("_ts")))
+    return df.drop("_f", "_n", "_a", "_b", "_c", "_vc", "_ts")
+
+
+def with_stock_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``ok, stock_code, stock_name, vol`` parsed from ``stock_code,stock_name,vol`` text.
 
     Fields are trimmed of spaces; code and name must be non-empty and vol an
     integer of ASCII digits with optional sign. Codes stay text, so leading
     zeros are kept.
     """
-    parts = csv_fields(value)
-    three = F.size(parts) == 3
-    code = F.when(three, trim_spaces(parts.getItem(0)))
-    name = F.when(three, trim_spaces(parts.getItem(1)))
-    vol = F.when(three, strict_int(trim_spaces(parts.getItem(2)), "bigint"))
-    ok = F.coalesce(three & (F.length(code) > 0) & (F.length(name) > 0) & vol.isNotNull(), F.lit(False))
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, code).alias("stock_code"),
-        F.when(ok, name).alias("stock_name"),
-        F.when(ok, vol).alias("vol"),
-    )
-
-
-def trade_message(value: Column) -> Column:
-    """Parse a JSON trade message into ``(ok, symbol, volume)``.
+    df = _stage(df, _f=csv_fields(F.col(value)))
+    df = _stage(df, _n=F.size("_f"), _a=trim_spaces(F.get("_f", 0)), _b=trim_spaces(F.get("_f", 1)),
+                _c=trim_spaces(F.get("_f", 2)))
+    df = _stage(df, _vol=strict_int(F.col("_c"), "bigint"))
+    ok = F.coalesce((F.col("_n") == 3) & (F.length("_a") > 0) & (F.length("_b") > 0) & F.col("_vol").isNotNull(),
+                    F.lit(False))
+    df = _stage(df, ok=ok)
+    df = _stage(df, stock_code=F.when(F.col("ok"), F.col("_a")), stock_name=F.when(F.col("ok"), F.col("_b")),
+                vol=F.when(F.col("ok"), F.col("_vol")))
+    return df.drop("_f", "_n", "_a", "_b", "_c", "_vol")
+
+
+def with_trade_fields(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``ok, symbol, volume`` parsed from a JSON trade message.
 
     Valid: a JSON object whose ``symbol`` is a string and whose ``volume`` is
     a 64-bit integer, written as a number without fraction or exponent or as
@@ -89,21 +96,19 @@ def trade_message(value: Column) -> Column:
     JSON reader returns the field's exact text, so ``12.0`` is told apart
     from ``12``.
     """
-    doc = F.try_parse_json(value)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
-    sym_type = F.schema_of_variant(F.try_variant_get(doc, "$.symbol", "variant"))
-    vol_type = F.schema_of_variant(F.try_variant_get(doc, "$.volume", "variant"))
-    raw = F.from_json(value, "symbol string, volume string")
-    vol_text = raw.getField("volume")
-    number_ok = ~vol_type.isin("STRING", "VOID") & vol_text.rlike(r"^-?[0-9]+$")
-    string_ok = (vol_type == "STRING") & vol_text.rlike(SIGNED_DIGITS)
-    volume = F.when(number_ok | string_ok, vol_text.try_cast("bigint"))
-    ok = F.coalesce(is_object & (sym_type == "STRING") & volume.isNotNull(), F.lit(False))
-    return F.struct(
-        ok.alias("ok"),
-        F.when(ok, F.try_variant_get(doc, "$.symbol", "string")).alias("symbol"),
-        F.when(ok, volume).alias("volume"),
-    )
+    df = _stage(df, _doc=F.try_parse_json(F.col(value)),
+                _raw=F.from_json(F.col(value), "symbol string, volume string").getField("volume"))
+    df = _stage(df, _obj=F.schema_of_variant(F.col("_doc")).startswith("OBJECT"),
+                _st=F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.symbol", "variant")),
+                _vt=F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.volume", "variant")),
+                _sym=F.try_variant_get(F.col("_doc"), "$.symbol", "string"))
+    number_ok = ~F.col("_vt").isin("STRING", "VOID") & F.col("_raw").rlike(r"^-?[0-9]+$")
+    string_ok = (F.col("_vt") == "STRING") & F.col("_raw").rlike(SIGNED_DIGITS)
+    df = _stage(df, _vol=F.when(number_ok | string_ok, F.col("_raw").try_cast("bigint")))
+    df = _stage(df, ok=F.coalesce(F.col("_obj") & (F.col("_st") == "STRING") & F.col("_vol").isNotNull(),
+                                  F.lit(False)))
+    df = _stage(df, symbol=F.when(F.col("ok"), F.col("_sym")), volume=F.when(F.col("ok"), F.col("_vol")))
+    return df.drop("_doc", "_raw", "_obj", "_st", "_vt", "_sym", "_vol")
 
 
 def int_text(col: Column) -> Column:
@@ -114,3 +119,15 @@ def int_text(col: Column) -> Column:
 def pmod2_parity(col: Column) -> Column:
     """'even' or 'odd' from the non-negative remainder modulo 2; null stays null."""
     return F.when(F.pmod(col, F.lit(2)) == 0, F.lit("even")).when(col.isNotNull(), F.lit("odd"))
+
+
+def valid_rows(parsed: DataFrame) -> DataFrame:
+    """Rows whose ``ok`` is true, without parsing twice.
+
+    A filter on ``ok`` would be pushed below the parsing projections with the
+    whole parser inlined into its condition, so every line would be parsed
+    once for the filter and again for the fields. Passing the parsed rows
+    through a one-row generator first keeps the filter above the parse.
+    """
+    fixed = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
+    return fixed.filter(F.col("ok"))

@@ -126,26 +126,34 @@ def with_chunks(
     keys: Sequence[str],
     time_col: str,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
     """Add ``_chunk`` (contiguous slice of ``time_col``) and ``_hot`` columns.
 
     ``time_col`` is a timestamp or an integer position such as a line number.
-
-    Only three scalars (row count and time range) reach the driver.
+    Returns the DataFrame and whether any key is hot (needs a carry between
+    chunks). One small job finds the row count, the time range and the
+    largest key's row count; only those scalars reach the driver.
     """
     axis = _axis(df, time_col)
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(axis).alias("lo"), F.max(axis).alias("hi")).first()
+    if keys:
+        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(axis).alias("_lo"),
+                                        F.max(axis).alias("_hi"))
+        stats = per_key.agg(F.sum("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi"),
+                            F.max("_n").alias("top")).first()
+    else:
+        stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(axis).alias("lo"), F.max(axis).alias("hi")).first()
     n = int(stats["n"] or 0)
     lo = int(stats["lo"] or 0)
     span = int(stats["hi"] or 0) - lo + 1
     rows = max(int(rows_per_chunk), math.ceil(n / MAX_CHUNKS), 1)
+    top = int(stats["top"] or 0) if keys else n
+    if top <= rows:
+        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(_HOT, F.lit(False)), False
     offset = axis - F.lit(lo)
     if not keys:
-        if n <= rows:
-            return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(_HOT, F.lit(False))
         width = max(math.ceil(span * rows / n), 1)
         return (df.withColumn(CHUNK, F.floor(offset / F.lit(width)).cast("long"))
-                .withColumn(_HOT, F.lit(True)))
+                .withColumn(_HOT, F.lit(True))), True
     # Keys holding more than `rows` rows; there are at most n / rows of them.
     hk = [f"_hk{i}" for i in range(len(keys))]
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
@@ -156,7 +164,7 @@ def with_chunks(
     joined = df.join(F.broadcast(hot), cond, "left")
     return (joined.withColumn(CHUNK, F.coalesce(F.floor(offset / F.col("_width")).cast("long"), F.lit(0).cast("long")))
             .withColumn(_HOT, F.col("_width").isNotNull())
-            .drop(*hk, "_width"))
+            .drop(*hk, "_width")), True
 
 
 def ordered_scan(
@@ -178,7 +186,7 @@ def ordered_scan(
     keys, order = list(keys), list(order)
     if order[0] != time_col:
         raise ValueError("order must start with the chunking time column")
-    chunked = with_chunks(df, keys, time_col, rows_per_chunk)
+    chunked, carried = with_chunks(df, keys, time_col, rows_per_chunk)
     part = keys + [CHUNK]
     if dedup:
         chunked = chunked.repartition(*part).dropDuplicates(part + list(dedup))
@@ -186,6 +194,9 @@ def ordered_scan(
     frames = {True: w.rowsBetween(Window.unboundedPreceding, Window.currentRow),
               False: w.rowsBetween(Window.unboundedPreceding, -1)}
     local = chunked.select("*", *[_local(s, frames[s.inclusive]).alias(f"_l_{s.name}") for s in specs])
+    if not carried:
+        return local.select(*[F.col(c) for c in chunked.columns if c not in (CHUNK, _HOT)],
+                            *[F.col(f"_l_{s.name}").alias(s.name) for s in specs])
 
     # Carry-in per chunk of hot keys, from the summaries of earlier chunks.
     summary = (chunked.filter(F.col(_HOT)).groupBy(*part)

@@ -124,8 +124,10 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: C
     """
     keys, order = list(keys), list(order)
     time_col = time_col or order[0]
+    carried = False
     if merge is not None:
-        base = with_chunks(df, keys, time_col, rows_per_chunk).drop("_hot")
+        base, carried = with_chunks(df, keys, time_col, rows_per_chunk)
+        base = base.drop("_hot")
     else:
         base = df.withColumn(CHUNK, F.lit(0).cast("long"))
     part = keys + [CHUNK]
@@ -148,7 +150,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: C
             yield pdf[cols + [acc_name]]
 
     local = base.repartition(*part).sortWithinPartitions(*part, *order).mapInPandas(run, schema)
-    if merge is None:
+    if not carried:
         return local.drop(CHUNK)
 
     # Final accumulator of each chunk, then the carry-in per chunk, folded in chunk order.

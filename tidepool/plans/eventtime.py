@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.parsing import pmod2_parity, sensor_line
+from tidepool.functions.parsing import pmod2_parity, valid_rows, with_sensor_fields
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from tidepool.operators.watermark import (
     MAX_BEFORE,
@@ -143,11 +143,8 @@ def classified_lines(spark: SparkSession, sf_dir: str, size: int = 10, delay_sec
                      lateness_seconds: int = 2, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Parsed sensor lines with their window and class: on_time, accepted (late but
     within the allowed lateness) or dropped (its window already closed)."""
-    lines = read_table(spark, sf_dir, "sensor_lines")
-    parsed = (lines.select("offset", "arrival", "value", sensor_line(F.col("value")).alias("p"))
-              .filter(F.col("p.ok"))
-              .select("offset", "arrival", F.col("p.id").alias("id"), F.col("p.vc").alias("vc"),
-                      F.col("p.ts").alias("ts")))
+    lines = read_table(spark, sf_dir, "sensor_lines").select("offset", "arrival", "value")
+    parsed = valid_rows(with_sensor_fields(lines)).select("offset", "arrival", "id", "vc", "ts")
     wm = with_watermark_column(parsed, order=("arrival", "offset"), dedup=("offset",),
                                rows_per_chunk=rows_per_chunk)
     start = F.floor(F.col("ts") / size).cast("long") * size
@@ -168,23 +165,25 @@ def late_window_report(spark: SparkSession, sf_dir: str, size: int = 10, delay_s
     A window's first firing holds its on-time lines (when the watermark
     passes its end, or at end of input). Each accepted late line fires it
     again with itself included; dropped lines count nowhere.
+
+    The watermark never decreases, so all on-time lines of a window arrive
+    before its accepted late lines. One pass over each (sensor, window) in
+    arrival order therefore gives both: the last on-time line carries the
+    first firing, and each accepted line the running totals of its refiring.
     """
     lines = classified_lines(spark, sf_dir, size, delay_seconds, lateness_seconds, rows_per_chunk)
     keys = ["id", "window_start", "window_end"]
-    base = (lines.filter(F.col("class") == "on_time").groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n0"), F.sum("vc").alias("s0")))
-    first = base.select(*keys, F.lit(1).alias("firing"), F.col("n0").alias("n_lines"),
-                        F.col("s0").cast("long").alias("vc_sum"))
-    w = (Window.partitionBy(*keys).orderBy("arrival", "offset")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    late = (lines.filter(F.col("class") == "accepted")
-            .select(*keys, F.count(F.lit(1)).over(w).alias("i"), F.sum("vc").over(w).alias("s")))
-    refire = (late.join(base, keys, "left")
-              .select(*keys,
-                      (F.col("i") + F.when(F.col("n0").isNull(), 0).otherwise(1)).cast("int").alias("firing"),
-                      (F.coalesce(F.col("n0"), F.lit(0)) + F.col("i")).alias("n_lines"),
-                      (F.coalesce(F.col("s0"), F.lit(0)) + F.col("s")).cast("long").alias("vc_sum")))
-    return first.withColumn("firing", F.col("firing").cast("int")).unionByName(refire)
+    kept = lines.filter(F.col("class") != "dropped")
+    whole = Window.partitionBy(*keys)
+    running = whole.orderBy("arrival", "offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    on_time = F.col("class") == "on_time"
+    counted = kept.select(*keys, "class", F.count_if(on_time).over(whole).alias("n0"),
+                          F.count(F.lit(1)).over(running).alias("n_lines"),
+                          F.sum("vc").over(running).cast("long").alias("vc_sum"))
+    firing = (F.when(on_time, F.lit(1))
+              .otherwise(F.col("n_lines") - F.col("n0") + F.when(F.col("n0") > 0, 1).otherwise(0)))
+    fired = counted.filter((on_time & (F.col("n_lines") == F.col("n0"))) | ~on_time)
+    return fired.select(*keys, firing.cast("int").alias("firing"), "n_lines", "vc_sum")
 
 
 def late_rows_side_output(spark: SparkSession, sf_dir: str, size: int = 10, delay_seconds: int = 3,

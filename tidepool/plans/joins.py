@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.parsing import sensor_line
+from tidepool.functions.parsing import valid_rows, with_sensor_fields
 from tidepool.operators.joins import broadcast_if_small, interval_join, latest_before
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK
 from tidepool.plans.rolling import jump_alerts
@@ -140,9 +140,8 @@ def join_broadcast_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def parsed_sensor_lines(spark: SparkSession, sf_dir: str, unique: bool = True) -> DataFrame:
     """Sensor text lines that parse, as (offset, arrival, id, vc, ts)."""
     lines = read_unique(spark, sf_dir, "sensor_lines") if unique else read_table(spark, sf_dir, "sensor_lines")
-    return (lines.select("offset", "arrival", sensor_line(F.col("value")).alias("p")).filter(F.col("p.ok"))
-            .select("offset", "arrival", F.col("p.id").alias("id"), F.col("p.vc").alias("vc"),
-                    F.col("p.ts").alias("ts")))
+    parsed = with_sensor_fields(lines.select("offset", "arrival", "value"))
+    return valid_rows(parsed).select("offset", "arrival", "id", "vc", "ts")
 
 
 def union_all_streams(spark: SparkSession, sf_dir: str) -> DataFrame:

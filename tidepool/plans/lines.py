@@ -5,25 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.parsing import sensor_line, stock_line, trade_message
+from tidepool.functions.parsing import valid_rows, with_sensor_fields, with_stock_fields, with_trade_fields
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
 from tidepool.sources.tables import read_table, read_unique
 
 
 def ingest_sensor_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every sensor line with its parse result; lines that do not parse keep ok = false."""
-    lines = read_unique(spark, sf_dir, "sensor_lines")
-    p = sensor_line(F.col("value"))
-    return lines.select("offset", p.alias("p"), F.col("value").alias("raw")).select(
-        "offset", F.col("p.ok").alias("ok"), F.col("p.id").alias("id"), F.col("p.vc").alias("vc"),
-        F.col("p.ts").alias("ts"), "raw")
+    lines = read_unique(spark, sf_dir, "sensor_lines").select("offset", F.col("value").alias("raw"))
+    return with_sensor_fields(lines, "raw").select("offset", "ok", "id", "vc", "ts", "raw")
 
 
 def parsed_stocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Valid stock lines as (offset, arrival, stock_code, stock_name, vol)."""
     lines = read_unique(spark, sf_dir, "stock_lines")
-    return (lines.select("offset", "arrival", stock_line(F.col("value")).alias("p")).filter(F.col("p.ok"))
-            .select("offset", "arrival", "p.stock_code", "p.stock_name", "p.vol"))
+    parsed = with_stock_fields(lines.select("offset", "arrival", "value"))
+    return valid_rows(parsed).select("offset", "arrival", "stock_code", "stock_name", "vol")
 
 
 def stock_window_volume(spark: SparkSession, sf_dir: str, size: str = "5 seconds") -> DataFrame:
@@ -49,8 +46,8 @@ def stock_topn_volume(spark: SparkSession, sf_dir: str, n: int = 2, size: str =
 
 def parsed_trades(trades: DataFrame) -> DataFrame:
     """Valid trade messages as (offset, arrival, symbol, volume)."""
-    return (trades.select("offset", "arrival", trade_message(F.col("value")).alias("p")).filter(F.col("p.ok"))
-            .select("offset", "arrival", "p.symbol", "p.volume"))
+    parsed = with_trade_fields(trades.select("offset", "arrival", "value"))
+    return valid_rows(parsed).select("offset", "arrival", "symbol", "volume")
 
 
 def trade_running_volume(spark: SparkSession, sf_dir: str,

@@ -25,10 +25,14 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def local_session(app: str = "tidepool", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app: str = "tidepool", cores: int = 8, shuffle_partitions: int = 8,
+                  warehouse: str | None = None) -> SparkSession:
     """A local session for tests and single-machine runs (UI off, UTC)."""
+    builder = SparkSession.builder
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
