@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import int_text, pmod2_parity
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
+from tidepool.session import work_dir
 from tidepool.sources.tables import read_table, read_unique
 
 HOT_SENSOR = "ws000-00001"
@@ -68,10 +69,21 @@ def route_by_sensor(df: DataFrame, a: str, b: str) -> DataFrame:
                          .when(F.col("sensor_id") == b, F.lit(b)).otherwise(F.lit("main")))
 
 
+def write_routes(routed: DataFrame, path: str) -> DataFrame:
+    """Write each route to its own output folder in one pass, and read all of them back.
+
+    One scan feeds every output: rows are tagged with their route and the
+    writer splits them into one folder per route.
+    """
+    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    return routed.sparkSession.read.schema(routed.schema).parquet(path)
+
+
 def sensor_route_side_outputs(spark: SparkSession, sf_dir: str, a: str = HOT_SENSOR,
                               b: str = "ws000-00002") -> DataFrame:
-    """Route each reading to sensor a's output, sensor b's output, or main."""
-    return route_by_sensor(readings(spark, sf_dir), a, b).select("seq", "sensor_id", "route")
+    """Route each reading to sensor a's output, sensor b's output, or main; each route its own output."""
+    routed = route_by_sensor(readings(spark, sf_dir), a, b).select("seq", "sensor_id", "route")
+    return write_routes(routed, work_dir(spark, "sensor-routes")).select("seq", "sensor_id", "route")
 
 
 def route_by_threshold(df: DataFrame, threshold: int) -> DataFrame:
@@ -79,8 +91,9 @@ def route_by_threshold(df: DataFrame, threshold: int) -> DataFrame:
 
 
 def threshold_warning_output(spark: SparkSession, sf_dir: str, threshold: int = 10) -> DataFrame:
-    """Readings above the threshold go to the warning output instead of main."""
-    return route_by_threshold(readings(spark, sf_dir), threshold).select("seq", "sensor_id", "vc", "route")
+    """Readings above the threshold go to the warning output instead of main; each route its own output."""
+    routed = route_by_threshold(readings(spark, sf_dir), threshold).select("seq", "sensor_id", "vc", "route")
+    return write_routes(routed, work_dir(spark, "warning-routes")).select("seq", "sensor_id", "vc", "route")
 
 
 # ---- grouped results ---------------------------------------------------------------------------

@@ -35,7 +35,8 @@ class StopRun(Exception):
 
 
 def run_available(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-                  timeout_seconds: int = 600, max_batches: int | None = None) -> int:
+                  timeout_seconds: int = 600, max_batches: int | None = None,
+                  output_mode: str = "append") -> int:
     """Process what is available now, then stop; returns the batches this run committed.
 
     With ``max_batches`` the run is interrupted when the next batch starts:
@@ -51,7 +52,7 @@ def run_available(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame,
         seen.append(batch_id)
 
     q = (df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .outputMode(output_mode).trigger(availableNow=True).start())
     try:
         q.awaitTermination(timeout_seconds)
     except Exception as err:
@@ -111,6 +112,8 @@ def running_sum_stream(readings: DataFrame) -> DataFrame:
 
 
 def batch_folder_sink(target: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
+    """Each micro-batch into ``target/batch=<id>``; a replayed batch overwrites its own folder."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").format(fmt).save(f"{target}/batch={batch_id}")
 
