@@ -33,3 +33,22 @@ def test_trade_stream_equals_batch(spark, tmp_path, which):
     got = spark_rows(trade_totals_stream(stream, str(tmp_path)))
     want = spark_rows(lines.trade_running_volume(spark, d))
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_replication_stream_equals_batch_and_replays(spark, tmp_path, which):
+    from tidepool.plans import changes
+    from tidepool.streaming.changes import apply_batch, current_table, replicate_stream
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    got = replicate_stream(spark, _glob(d, "profiles"), _glob(d, "binlog_entries"), str(tmp_path))
+    want = spark_rows(changes.cdc_replicate_table(spark, d))
+    first = spark_rows(got)
+    assert first == want, diff(first, want)
+    # Replaying the last batch with its own events leaves the table unchanged.
+    events = spark.read.schema("id bigint, pos struct<p:bigint,i:int,s:int>, alive boolean, "
+                               "row struct<id:bigint,name:string,city:string,level:int>").json(
+        str(tmp_path / "changes" / "batch=0"))
+    apply_batch(events, 0, str(tmp_path / "target"), str(tmp_path / "changes-replay"))
+    again = spark_rows(current_table(spark, str(tmp_path / "target")))
+    assert again == want
