@@ -131,3 +131,12 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
     """
     fixed = parsed.select(F.inline(F.array(F.struct(*[F.col(c) for c in parsed.columns]))))
     return fixed.filter(F.col("ok"))
+
+
+def millis_text(ms: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Milliseconds since the epoch as local date-time text without the fraction."""
+    return F.date_format(F.timestamp_millis(ms), fmt)
+
+
+def seconds_to_millis(seconds: Column) -> Column:
+    return seconds.cast("long") * 1000

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.joins import broadcast_if_small
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
 from tidepool.sources.tables import read_table
 
@@ -60,7 +61,7 @@ def word_count_generated(spark: SparkSession, sf_dir: str,
     it lacks, or a null id, gives a null word, and null words count together.
     """
     picks = read_table(spark, sf_dir, "word_picks")
-    lexicon = F.broadcast(read_table(spark, sf_dir, "lexicon"))
+    lexicon = broadcast_if_small(read_table(spark, sf_dir, "lexicon"))
     words = picks.join(lexicon, "word_id", "left").select("seq", "word")
     out = ordered_scan(words, ["word"], ["seq"], [Running("n", "count", F.lit(1))], time_col="seq",
                        rows_per_chunk=rows_per_chunk)
