@@ -43,6 +43,8 @@ MAX_CHUNKS = 200_000
 
 CHUNK = "_chunk"
 _HOT = "_hot"
+# Marks rows planned without chunks (no hot key): a further scan needs no carry.
+COLD = "_cold"
 _KINDS = ("sum", "count", "min", "max", "last", "first")
 
 
@@ -131,7 +133,8 @@ def with_chunks(
 
     ``time_col`` is a timestamp or an integer position such as a line number.
     Returns the DataFrame and whether any key is hot (needs a carry between
-    chunks). One small job finds the row count, the time range and the
+    chunks). With no hot key there are no chunks: each key is one group and
+    only a ``_cold`` marker column is added. One small job finds the row count, the time range and the
     largest key's row count; only those scalars reach the driver.
     """
     axis = _axis(df, time_col)
@@ -148,7 +151,7 @@ def with_chunks(
     rows = max(int(rows_per_chunk), math.ceil(n / MAX_CHUNKS), 1)
     top = int(stats["top"] or 0) if keys else n
     if top <= rows:
-        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(_HOT, F.lit(False)), False
+        return df.withColumn(COLD, F.lit(True)), False
     offset = axis - F.lit(lo)
     if not keys:
         width = max(math.ceil(span * rows / n), 1)
@@ -176,27 +179,40 @@ def ordered_scan(
     time_col: str = "arrival",
     dedup: Sequence[str] | None = None,
     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    keep_chunks: bool = False,
 ) -> DataFrame:
     """Add one column per ``Running`` spec, computed in ``order`` within ``keys``.
 
     ``order`` must start with ``time_col`` (the chunks are slices of it) and
     identify rows uniquely. ``dedup`` names columns whose equal values mark
     copies of one record; copies are dropped in the same shuffle.
+
+    With ``keep_chunks`` the result keeps its chunk columns. A further scan
+    over it with the same keys then reuses them: no second look at the data
+    to plan chunks, and no second shuffle, since the rows are already
+    partitioned by (key, chunk). When no key was hot, the hot flag is a
+    constant and Catalyst drops the carry branch of the further scan.
     """
     keys, order = list(keys), list(order)
     if order[0] != time_col:
         raise ValueError("order must start with the chunking time column")
-    chunked, carried = with_chunks(df, keys, time_col, rows_per_chunk)
-    part = keys + [CHUNK]
+    if COLD in df.columns:
+        chunked, carried = df, False
+    elif CHUNK in df.columns and _HOT in df.columns:
+        chunked, carried = df, True
+    else:
+        chunked, carried = with_chunks(df, keys, time_col, rows_per_chunk)
+    part = keys + [CHUNK] if carried else keys
     if dedup:
-        chunked = chunked.repartition(*part).dropDuplicates(part + list(dedup))
-    w = Window.partitionBy(*part).orderBy(*order)
+        spread = chunked.repartition(*part) if part else chunked.repartition(1)
+        chunked = spread.dropDuplicates(part + list(dedup))
+    w = (Window.partitionBy(*part) if part else Window).orderBy(*order)
     frames = {True: w.rowsBetween(Window.unboundedPreceding, Window.currentRow),
               False: w.rowsBetween(Window.unboundedPreceding, -1)}
     local = chunked.select("*", *[_local(s, frames[s.inclusive]).alias(f"_l_{s.name}") for s in specs])
+    kept = [c for c in chunked.columns if keep_chunks or c not in (CHUNK, _HOT, COLD)]
     if not carried:
-        return local.select(*[F.col(c) for c in chunked.columns if c not in (CHUNK, _HOT)],
-                            *[F.col(f"_l_{s.name}").alias(s.name) for s in specs])
+        return local.select(*[F.col(c) for c in kept], *[F.col(f"_l_{s.name}").alias(s.name) for s in specs])
 
     # Carry-in per chunk of hot keys, from the summaries of earlier chunks.
     summary = (chunked.filter(F.col(_HOT)).groupBy(*part)
@@ -210,6 +226,6 @@ def ordered_scan(
     cond = [local[k].eqNullSafe(carry[c]) for k, c in zip(keys, ck)] + [local[CHUNK] == carry["_cchunk"]]
     out = local.join(F.broadcast(carry), cond, "left")
     return out.select(
-        *[F.col(c) for c in chunked.columns if c not in (CHUNK, _HOT)],
+        *[local[c] for c in kept],
         *[_combine(s, F.col(f"_c_{s.name}"), F.col(f"_l_{s.name}")).alias(s.name) for s in specs],
     )

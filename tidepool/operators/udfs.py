@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.scan import CHUNK, DEFAULT_ROWS_PER_CHUNK, with_chunks
+from tidepool.operators.scan import CHUNK, COLD, DEFAULT_ROWS_PER_CHUNK, with_chunks
 
 
 class Accumulator:
@@ -125,12 +125,11 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: C
     keys, order = list(keys), list(order)
     time_col = time_col or order[0]
     carried = False
+    base = df
     if merge is not None:
         base, carried = with_chunks(df, keys, time_col, rows_per_chunk)
-        base = base.drop("_hot")
-    else:
-        base = df.withColumn(CHUNK, F.lit(0).cast("long"))
-    part = keys + [CHUNK]
+        base = base.drop("_hot", COLD)
+    part = keys + [CHUNK] if carried else keys
     cols = base.columns
     schema = T.StructType(base.schema.fields + [T.StructField(acc_name, acc_type, True)])
 
@@ -151,7 +150,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: C
 
     local = base.repartition(*part).sortWithinPartitions(*part, *order).mapInPandas(run, schema)
     if not carried:
-        return local.drop(CHUNK)
+        return local
 
     # Final accumulator of each chunk, then the carry-in per chunk, folded in chunk order.
     last = local.groupBy(*part).agg(F.max_by(F.col(acc_name), F.struct(*[F.col(c) for c in order])).alias("_fin"))

@@ -75,7 +75,7 @@ def write_routes(routed: DataFrame, path: str) -> DataFrame:
     One scan feeds every output: rows are tagged with their route and the
     writer splits them into one folder per route.
     """
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    routed.hint("rebalance", "route").write.mode("overwrite").partitionBy("route").parquet(path)
     return routed.sparkSession.read.schema(routed.schema).parquet(path)
 
 
@@ -197,7 +197,7 @@ def sessions(df: DataFrame, gap_us, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
     spans = df.withColumn("_start", F.unix_micros("arrival")).withColumn("_end", F.col("_start") + gap_us)
     ends = ordered_scan(spans, ["sensor_id"], ["arrival", "seq"],
                         [Running("_reach", "max", F.col("_end"), inclusive=False)],
-                        dedup=["seq"], rows_per_chunk=rows_per_chunk)
+                        dedup=["seq"], rows_per_chunk=rows_per_chunk, keep_chunks=True)
     opens = F.col("_reach").isNull() | (F.col("_start") > F.col("_reach"))
     starts = ordered_scan(ends, ["sensor_id"], ["arrival", "seq"],
                           [Running("_session", "last", F.when(opens, F.col("_start")))],

@@ -158,7 +158,7 @@ def ttl_last_value(spark: SparkSession, sf_dir: str, ttl_seconds: int = 10, thre
     first = ordered_scan(readings, KEY, ORDER,
                          [Running("prev_arrival", "last", F.col("arrival"), inclusive=False),
                           Running("last_write", "last", write, inclusive=False)],
-                         dedup=["seq"], rows_per_chunk=rows_per_chunk)
+                         dedup=["seq"], rows_per_chunk=rows_per_chunk, keep_chunks=True)
     gap = F.unix_micros("arrival") - F.unix_micros("prev_arrival")
     expired_before = F.col("prev_arrival").isNull() | (gap >= ttl_seconds * 1_000_000)
     second = ordered_scan(first, KEY, ORDER,

@@ -74,7 +74,7 @@ def write_topic(df: DataFrame, path: str, key: str, value: str, partitions: int
             .option("topic", topic).save()
         return
     part = F.pmod(F.xxhash64(F.col("key")), F.lit(partitions)).cast("int")
-    (msgs.withColumn("partition", part).repartition("partition")
+    (msgs.withColumn("partition", part).hint("rebalance", "partition")
      .write.mode("overwrite").partitionBy("partition").json(path))
 
 
