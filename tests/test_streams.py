@@ -52,3 +52,36 @@ def test_replication_stream_equals_batch_and_replays(spark, tmp_path, which):
     apply_batch(events, 0, str(tmp_path / "target"), str(tmp_path / "changes-replay"))
     again = spark_rows(current_table(spark, str(tmp_path / "target")))
     assert again == want
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_late_windows_stream_equals_batch_across_restart(spark, tmp_path, which):
+    from pyspark.sql import functions as F
+
+    from tidepool.plans import eventtime
+    from tidepool.sources.tables import read_table
+    from tidepool.streaming.lateness import LateWindows, run_late_windows
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    lines_df = read_table(spark, d, "sensor_lines")
+    cuts = lines_df.select(F.unix_micros("arrival").alias("t")).approxQuantile("t", [1 / 3, 2 / 3], 0.0)
+    bounds = [None, *cuts, None]
+    # Land the lines as three files in arrival order; copies share arrival, so they share a file.
+    for i in range(3):
+        part = lines_df
+        if bounds[i] is not None:
+            part = part.filter(F.unix_micros("arrival") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.unix_micros("arrival") <= bounds[i + 1])
+        part.coalesce(1).write.parquet(str(tmp_path / "source" / f"part-{i}"))
+    job = LateWindows(str(tmp_path / "job"))
+    stream = file_stream(spark, str(tmp_path / "source" / "*"), SCHEMAS["sensor_lines"], max_files_per_trigger=1)
+    assert run_late_windows(stream, job, max_batches=1) == 1
+    run_late_windows(stream, job)
+    job.flush(spark)
+    got = spark_rows(job.firings(spark))
+    want = spark_rows(eventtime.late_window_report(spark, d))
+    assert got == want, diff(got, want)
+    late = spark_rows(job.late_lines(spark))
+    want_late = spark_rows(eventtime.late_rows_side_output(spark, d))
+    assert late == want_late, diff(late, want_late)
