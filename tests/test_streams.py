@@ -85,3 +85,19 @@ def test_late_windows_stream_equals_batch_across_restart(spark, tmp_path, which)
     late = spark_rows(job.late_lines(spark))
     want_late = spark_rows(eventtime.late_rows_side_output(spark, d))
     assert late == want_late, diff(late, want_late)
+
+
+def test_sql_filter_runs_on_a_stream(spark, tmp_path):
+    from tidepool.plans import readings
+    from tidepool.streaming.jobs import batch_folder_sink, run_available
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    stream = file_stream(spark, _glob(d, "water_readings"), SCHEMAS["water_readings"])
+    unique = stream.withWatermark("arrival", "1 minute").dropDuplicates(["seq", "arrival"])
+    out = readings.filter_by_sql(unique, 1741600000, view="readings_stream")
+    assert out.isStreaming
+    run_available(out, str(tmp_path / "ck"), batch_folder_sink(str(tmp_path / "out")))
+    got = spark_rows(spark.read.schema("seq bigint, id string, ts bigint, vc int").parquet(str(tmp_path / "out"))
+                     .select("seq", "id", "ts", "vc"))
+    want = spark_rows(readings.sql_stream_filter(spark, d))
+    assert got == want, diff(got, want)

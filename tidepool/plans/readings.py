@@ -113,11 +113,20 @@ def sql_view_query(spark: SparkSession, sf_dir: str, m: int = 7, view: str = "to
     return spark.sql(f"SELECT id, sum_ts, sum_vc FROM {view} WHERE sum_vc > :m", args={"m": m})
 
 
+def filter_by_sql(df: DataFrame, t: int, view: str = "readings_named") -> DataFrame:
+    """Name the readings' columns, register them as a view and filter with SQL.
+
+    ``df`` may be a table or a stream; on a stream the result is an append
+    stream, since a filter keeps or drops each row on its own.
+    """
+    named = df.select("seq", F.col("sensor_id").alias("id"), "ts", "vc")
+    named.createOrReplaceTempView(view)
+    return df.sparkSession.sql(f"SELECT seq, id, ts, vc FROM {view} WHERE ts > :t", args={"t": t})
+
+
 def sql_stream_filter(spark: SparkSession, sf_dir: str, t: int = 1741600000) -> DataFrame:
-    """Give the readings named columns, register them as a table and filter with SQL."""
-    named = readings(spark, sf_dir).select("seq", F.col("sensor_id").alias("id"), "ts", "vc")
-    named.createOrReplaceTempView("readings_named")
-    return spark.sql("SELECT seq, id, ts, vc FROM readings_named WHERE ts > :t", args={"t": t})
+    """Readings with event time after ``t``, selected by SQL over the named readings."""
+    return filter_by_sql(readings(spark, sf_dir), t)
 
 
 def _utc_day(ts_col) -> F.Column:

@@ -73,3 +73,8 @@ def read_unique(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     df = read_table(spark, base_dir, name)
     key = COPY_KEY.get(name)
     return df.dropDuplicates([key]) if key else df
+
+
+def from_rows(spark: SparkSession, name: str, rows: list) -> DataFrame:
+    """Rows given as tuples, typed with the declared schema of table ``name``."""
+    return spark.createDataFrame(rows, SCHEMAS[name])
