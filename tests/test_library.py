@@ -51,3 +51,14 @@ def test_trade_parser_on_odd_text(spark):
             ('{"symbol": "I", "volume": 1e3}',)]
     df = valid_rows(with_trade_fields(spark.createDataFrame(rows, "value string")))
     assert sorted((r["symbol"], r["volume"]) for r in df.collect()) == [("A", 5), ("B", -6), ("h", 8)]
+
+
+def test_registered_aggregate_is_callable_from_sql(spark, small_dir):
+    from tidepool.plans import scores
+
+    expected = {r["student"]: r["weighted_avg"] for r in scores.weighted_avg_scores(spark, small_dir).collect()}
+    got = {r["student"]: r["w"] for r in spark.sql(
+        "SELECT student, weighted_avg(score, weight) AS w FROM score_rows GROUP BY student").collect()}
+    assert got.keys() == expected.keys()
+    for k, v in expected.items():
+        assert (v is None and got[k] is None) or abs(v - got[k]) < 1e-9
