@@ -18,7 +18,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import pandas as pd
@@ -209,3 +209,38 @@ def map_partitions_with_lifecycle(df: DataFrame, setup: Callable[[int], Any],
             teardown(resource)
 
     return df.mapInPandas(run, schema)
+
+
+def sorted_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]],
+                  schema: T.StructType | str, order: Sequence[str] = ()) -> DataFrame:
+    """Call ``fn(key, rows)`` once per group of ``keys``; it returns output rows as tuples.
+
+    Rows are hash-partitioned by the keys and sorted, so each group is
+    contiguous inside one partition, and ``mapInPandas`` streams them in
+    large Arrow batches; a group that spans two batches is carried over.
+    This suits many small groups (such as one sensor's 10 s window), where
+    one Arrow batch per group would cost more than the user code itself.
+    """
+    keys = list(keys)
+    out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: pd.DataFrame | None = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            groups = list(pdf.groupby(keys, sort=False, dropna=False))
+            carry = groups[-1][1]
+            rows = [r for key, g in groups[:-1] for r in fn(key, g)]
+            if rows:
+                yield pd.DataFrame(rows, columns=out_schema.names)
+        if carry is not None and not carry.empty:
+            key = tuple(carry.iloc[0][k] for k in keys)
+            rows = list(fn(key, carry))
+            if rows:
+                yield pd.DataFrame(rows, columns=out_schema.names)
+
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return ordered.mapInPandas(run, out_schema)

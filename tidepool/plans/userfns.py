@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from tidepool.operators.process import KeyedProcessor, keyed_process
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
-from tidepool.operators.udfs import keyed_fold, map_partitions_with_lifecycle
+from tidepool.operators.udfs import keyed_fold, map_partitions_with_lifecycle, sorted_groups
 from tidepool.plans.readings import readings
 from tidepool.session import work_dir
 from tidepool.sinks import custom as custom_sink
@@ -172,23 +173,24 @@ WINDOW_PROCESS_SCHEMA = ("sensor_id string, window_start timestamp, window_end t
                          "vc_median double, vc_range int")
 
 
-def _describe_window(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+def _describe_window(key: tuple, rows: pd.DataFrame):
     """User window function: key and bounds arrive with all of the window's readings."""
-    sensor, window = key
-    vc = pdf["vc"].dropna()
-    return pd.DataFrame([{"sensor_id": sensor, "window_start": window["start"], "window_end": window["end"],
-                          "n": len(pdf), "vc_median": float(vc.median()) if len(vc) else None,
-                          "vc_range": int(vc.max() - vc.min()) if len(vc) else None}])
+    sensor, start, end = key
+    v = rows["vc"].to_numpy(dtype="float64", na_value=np.nan)
+    v = v[~np.isnan(v)]
+    yield (sensor, start, end, len(rows), float(np.median(v)) if v.size else None,
+           int(v.max() - v.min()) if v.size else None)
 
 
 def udf_window_process(spark: SparkSession, sf_dir: str, size: str = "10 seconds") -> DataFrame:
     """Per sensor and 10 s arrival window, a user function over all of the window's readings.
 
-    A window of one sensor is small, so each group handed to Python is
-    bounded by the sensor's report rate, not by the table.
+    Windows are small groups, so they are streamed through sorted partitions
+    in large batches rather than handed to Python one group at a time.
     """
-    r = readings(spark, sf_dir).select("sensor_id", "vc", F.window("arrival", size).alias("w"))
-    return r.groupBy("sensor_id", "w").applyInPandas(_describe_window, WINDOW_PROCESS_SCHEMA)
+    w = F.window("arrival", size)
+    r = readings(spark, sf_dir).select("sensor_id", "vc", w.start.alias("window_start"), w.end.alias("window_end"))
+    return sorted_groups(r, ["sensor_id", "window_start", "window_end"], _describe_window, WINDOW_PROCESS_SCHEMA)
 
 
 UDF_WINDOW_PROCESS_SQL = """WITH r AS (SELECT DISTINCT ON (seq) *, epoch_us(arrival) // 10000000 * 10000000 AS s

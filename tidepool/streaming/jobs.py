@@ -36,13 +36,21 @@ class StopRun(Exception):
 
 def run_available(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
                   timeout_seconds: int = 600, max_batches: int | None = None,
-                  output_mode: str = "append") -> int:
+                  output_mode: str = "append", state_partitions: int | None = None) -> int:
     """Process what is available now, then stop; returns the batches this run committed.
 
     With ``max_batches`` the run is interrupted when the next batch starts:
     that batch fails before its output is written, exactly like a job that
     dies midway, and a later call with the same checkpoint replays it.
+
+    ``state_partitions`` (default: the cluster's parallelism) sets how many
+    partitions hold the query's state. It is fixed when the query first
+    starts and kept in the checkpoint, so a resumed run keeps it.
     """
+    spark = df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
     seen: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -51,8 +59,11 @@ def run_available(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame,
         on_batch(batch, batch_id)
         seen.append(batch_id)
 
-    q = (df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-         .outputMode(output_mode).trigger(availableNow=True).start())
+    try:
+        q = (df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+             .outputMode(output_mode).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, before)
     try:
         q.awaitTermination(timeout_seconds)
     except Exception as err:
