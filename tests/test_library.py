@@ -62,3 +62,13 @@ def test_registered_aggregate_is_callable_from_sql(spark, small_dir):
     assert got.keys() == expected.keys()
     for k, v in expected.items():
         assert (v is None and got[k] is None) or abs(v - got[k]) < 1e-9
+
+
+def test_time_text_and_labels(spark):
+    from tidepool.functions.parsing import millis_text, seconds_to_millis
+    from tidepool.sinks.console import labelled
+
+    df = spark.createDataFrame([(1741564800,)], "ts bigint")
+    row = df.select(millis_text(seconds_to_millis(F.col("ts"))).alias("t")).first()
+    assert row["t"] == "2025-03-10 00:00:00"
+    assert labelled(df, "main").columns == ["label", "ts"]

@@ -56,6 +56,3 @@ def event_windows(ts_seconds: Column, size: int, slide: int | None = None) -> Co
     return F.filter(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: last - i * slide),
                     lambda s: s + size > ts_seconds)
 
-
-def seconds_ts(col: Column) -> Column:
-    return F.timestamp_seconds(col)

@@ -31,6 +31,23 @@ def watermark_trace(spark: SparkSession, sf_dir: str, delay_seconds: int = 3,
                      (F.col("ts") * 1000 <= F.unix_millis(mark)).alias("is_late"))
 
 
+def late_rate_by_sensor(spark: SparkSession, sf_dir: str, delay_seconds: int = 3,
+                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per sensor and UTC hour of arrival, the share of readings that arrive behind the watermark.
+
+    A reading is behind when its event time is at or below the watermark it
+    meets on arrival (largest earlier event time minus the disorder minus
+    1 ms). The share tells how much disorder a window job should allow.
+    """
+    wm = with_watermark_column(read_table(spark, sf_dir, "water_readings"), rows_per_chunk=rows_per_chunk)
+    mark_ms = F.col(MAX_BEFORE) * 1000 - (delay_seconds * 1000 + 1)
+    behind = F.coalesce(F.col("ts") * 1000 <= mark_ms, F.lit(False))
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("arrival") / 3_600_000_000).cast("long") * 3600)
+    return (wm.filter(F.col("ts").isNotNull()).groupBy("sensor_id", hour.alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(behind).alias("n_late"))
+            .withColumn("late_share", F.col("n_late") / F.col("n")))
+
+
 def counted_windows(readings: DataFrame, size: int, slide: int, delay_seconds: int,
                     rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """One row per (reading, window holding it) that the window still accepted on arrival.
@@ -272,3 +289,9 @@ UNION ALL
 SELECT a.id, make_timestamp(a.s * 1000000), make_timestamp((a.s + 10) * 1000000),
   a.i + CASE WHEN b.n0 IS NULL THEN 0 ELSE 1 END, coalesce(b.n0, 0) + a.i, coalesce(b.s0, 0) + a.sv
 FROM a LEFT JOIN b ON a.id = b.id AND a.s = b.s"""
+
+LATE_RATE_BY_SENSOR_SQL = _wm_sql() + """SELECT sensor_id,
+  make_timestamp(epoch_us(arrival) // 3600000000 * 3600000000) AS hour_start, count(*) AS n,
+  count(*) FILTER (ts * 1000 <= m * 1000 - 3001) AS n_late,
+  (count(*) FILTER (ts * 1000 <= m * 1000 - 3001))::DOUBLE / count(*) AS late_share
+FROM w WHERE ts IS NOT NULL GROUP BY ALL"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.parsing import int_text, pmod2_parity
+from tidepool.functions.parsing import int_text
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
 from tidepool.session import work_dir
 from tidepool.sources.tables import read_table, read_unique
@@ -245,9 +245,6 @@ def keyed_messages(df: DataFrame) -> DataFrame:
     return df.select("seq", F.col("sensor_id").alias("key"), value.alias("value"))
 
 
-def parity(df: DataFrame) -> DataFrame:
-    return df.withColumn("parity", pmod2_parity(F.col("vc")))
-
 
 # ---- the same results stated in SQL (DuckDB dialect), used by the tests ------------------------
 

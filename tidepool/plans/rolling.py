@@ -169,6 +169,23 @@ def ttl_last_value(spark: SparkSession, sf_dir: str, ttl_seconds: int = 10, thre
                          F.when(alive, F.col("last_write.vc")).alias("prior"))
 
 
+def sensor_silence_report(spark: SparkSession, sf_dir: str, gap_seconds: int = 60,
+                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per sensor, every silence: consecutive arrivals more than ``gap_seconds`` apart.
+
+    One row per gap: sensor_id, gap_start (the earlier arrival), gap_end
+    (the later one) and its length in seconds. The previous arrival comes
+    from the chunked scan, so the hot sensor is split across tasks.
+    """
+    out = ordered_scan(read_table(spark, sf_dir, "water_readings"), KEY, ORDER,
+                       [Running("gap_start", "last", F.col("arrival"), inclusive=False)],
+                       dedup=["seq"], rows_per_chunk=rows_per_chunk)
+    length_us = F.unix_micros("arrival") - F.unix_micros("gap_start")
+    return (out.filter(length_us > gap_seconds * 1_000_000)
+            .select("sensor_id", "gap_start", F.col("arrival").alias("gap_end"),
+                    (length_us / 1_000_000).alias("gap_seconds")))
+
+
 def count_ranked(readings: DataFrame, rows_per_chunk: int) -> DataFrame:
     """Readings with a level, ranked 1, 2, ... per sensor in (arrival, seq) order."""
     return ordered_scan(readings.filter(F.col("vc").isNotNull()), KEY, ORDER,
@@ -300,3 +317,9 @@ def topk_running(spark: SparkSession, sf_dir: str, k: int = 3,
 TOPK_RUNNING_SQL = _LEVELS + """, k AS (SELECT *, list(vc) OVER (PARTITION BY sensor_id ORDER BY arrival, seq
   ROWS UNBOUNDED PRECEDING) AS l FROM r)
 SELECT seq, sensor_id, list_slice(list_reverse_sort(l), 1, 3) AS top3 FROM k"""
+
+SENSOR_SILENCE_REPORT_SQL = """WITH r AS (SELECT DISTINCT ON (seq) * FROM water_readings),
+g AS (SELECT sensor_id, lag(arrival) OVER (PARTITION BY sensor_id ORDER BY arrival, seq) AS gap_start,
+  arrival AS gap_end FROM r)
+SELECT sensor_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
+FROM g WHERE epoch_us(gap_end) - epoch_us(gap_start) > 60000000"""
