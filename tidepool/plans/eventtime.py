@@ -141,7 +141,7 @@ def timer_event_time(spark: SparkSession, sf_dir: str, delay_seconds: int = 5) -
     over the whole input, one row per distinct (sensor, time) with the
     number of readings that registered it.
     """
-    readings = read_table(spark, sf_dir, "water_readings").dropDuplicates(["seq"]).filter(F.col("ts").isNotNull())
+    readings = read_table(spark, sf_dir, "water_readings").filter(F.col("ts").isNotNull()).dropDuplicates(["seq"])
     return (readings.groupBy("sensor_id", F.timestamp_seconds(F.col("ts") + delay_seconds).alias("timer_time"))
             .agg(F.count(F.lit(1)).alias("n_registrations")))
 

@@ -57,7 +57,7 @@ def join_broadcast_rules(spark: SparkSession, sf_dir: str,
                        F.col("_last_r.cmd_id").alias("cmd_id"), F.col("_last_r.command").alias("command"),
                        F.col("_last_r.setpoint").alias("setpoint")))
     # Readings without a sensor id cannot match a rule but are still reported.
-    unkeyed = (_readings(spark, sf_dir).filter(F.col("sensor_id").isNull())
+    unkeyed = (read_table(spark, sf_dir, "water_readings").filter(F.col("sensor_id").isNull()).dropDuplicates(["seq"])
                .select("seq", "sensor_id", "vc", F.lit(None).cast("bigint").alias("cmd_id"),
                        F.lit(None).cast("string").alias("command"), F.lit(None).cast("int").alias("setpoint")))
     return matched.unionByName(unkeyed)
@@ -156,7 +156,8 @@ def union_all_streams(spark: SparkSession, sf_dir: str) -> DataFrame:
 def site_hourly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per site and event-time hour: readings, sensors, mean and top level, readings over maximum."""
     st = broadcast_if_small(_stations(spark, sf_dir).select("sensor_id", "site", "max_level"))
-    r = _readings(spark, sf_dir).filter(F.col("ts").isNotNull()).join(st, "sensor_id", "inner")
+    r = (read_table(spark, sf_dir, "water_readings").filter(F.col("ts").isNotNull()).dropDuplicates(["seq"])
+         .join(st, "sensor_id", "inner"))
     hour = F.timestamp_seconds(F.floor(F.col("ts") / 3600).cast("long") * 3600)
     return (r.groupBy("site", hour.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.countDistinct("sensor_id").alias("n_sensors"),

@@ -35,9 +35,19 @@ def map_project(spark: SparkSession, sf_dir: str) -> DataFrame:
     return project_readings(readings(spark, sf_dir))
 
 
+def unique_where(spark: SparkSession, sf_dir: str, condition) -> DataFrame:
+    """Readings matching ``condition``, repeated deliveries collapsed.
+
+    Copies of a message are equal in every column, so filtering before the
+    de-duplication keeps the same rows, and the filter reaches the Parquet
+    scan instead of waiting above the aggregate.
+    """
+    return read_table(spark, sf_dir, "water_readings").filter(condition).dropDuplicates(["seq"])
+
+
 def filter_rows(spark: SparkSession, sf_dir: str, sensor: str = HOT_SENSOR) -> DataFrame:
     """Keep the readings of one sensor, compared exactly."""
-    return readings(spark, sf_dir).filter(F.col("sensor_id") == sensor).select("seq", "sensor_id", "vc", "ts")
+    return unique_where(spark, sf_dir, F.col("sensor_id") == sensor).select("seq", "sensor_id", "vc", "ts")
 
 
 def split_even_odd(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,7 +68,7 @@ def flat_map_conditional(spark: SparkSession, sf_dir: str, a: str = HOT_SENSOR,
     vc = F.col("vc").cast("long")
     values = (F.when(F.col("sensor_id") == a, F.array(vc))
               .when(F.col("sensor_id") == b, F.array(vc, F.col("ts"))))
-    return (readings(spark, sf_dir).filter(F.col("sensor_id").isin(a, b))
+    return (unique_where(spark, sf_dir, F.col("sensor_id").isin(a, b))
             .select("seq", F.posexplode(values).alias("p", "value"))
             .select("seq", (F.col("p") + 1).cast("int").alias("pos"), "value"))
 
@@ -125,8 +135,13 @@ def filter_by_sql(df: DataFrame, t: int, view: str = "readings_named") -> DataFr
 
 
 def sql_stream_filter(spark: SparkSession, sf_dir: str, t: int = 1741600000) -> DataFrame:
-    """Readings with event time after ``t``, selected by SQL over the named readings."""
-    return filter_by_sql(readings(spark, sf_dir), t)
+    """Readings with event time after ``t``, selected by SQL over the named readings.
+
+    The SQL filter runs over the landed rows and repeated deliveries are
+    collapsed after it (copies are equal, so the result is the same), which
+    lets the filter reach the Parquet scan.
+    """
+    return filter_by_sql(read_table(spark, sf_dir, "water_readings"), t).dropDuplicates(["seq"])
 
 
 def _utc_day(ts_col) -> F.Column:

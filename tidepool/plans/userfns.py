@@ -291,7 +291,7 @@ WATCH_SCHEMA = "sensor_id string, kind string, at_us bigint, seq bigint"
 
 def udf_keyed_process(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Readings and valve commands keyed by sensor through a user process function with state and timers."""
-    r = readings(spark, sf_dir).filter(F.col("sensor_id").isNotNull()).select(
+    r = read_table(spark, sf_dir, "water_readings").filter(F.col("sensor_id").isNotNull()).dropDuplicates(["seq"]).select(
         "sensor_id", F.unix_micros("arrival").alias("t"), F.lit(1).alias("side"), F.col("seq").alias("id"), "vc",
         F.lit(None).cast("string").alias("command"), F.lit(None).cast("int").alias("setpoint"))
     c = read_table(spark, sf_dir, "valve_commands").select(
