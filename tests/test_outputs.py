@@ -76,3 +76,34 @@ def test_manifest_sink_ignores_uncommitted(tmp_path):
     (tmp_path / "stray.jsonl").write_text("{}\n")
     assert committed_files(str(tmp_path)) == []
     assert os.path.exists(tmp_path / "stray.jsonl")
+
+
+def test_keyed_messages_keep_a_key_in_one_partition(spark, small_dir, tmp_path):
+    from tidepool.plans.readings import keyed_messages, readings
+    from tidepool.sinks.files import read_topic, write_topic
+
+    write_topic(keyed_messages(readings(spark, small_dir)), str(tmp_path), "key", "value", 4, record_id="seq")
+    from pyspark.sql import functions as F
+
+    per_key = read_topic(spark, str(tmp_path)).groupBy("key").agg(F.countDistinct("partition").alias("n")).collect()
+    assert per_key and all(r["n"] == 1 for r in per_key)
+
+
+def test_streamed_jdbc_append_adds_each_key_once(spark, small_dir, tmp_path):
+    import uuid
+
+    from tidepool.sinks.jdbc import append_once, append_stream, create_like
+    from tidepool.sources.jdbc import read_whole
+    from tidepool.sources.tables import SCHEMAS, table_path
+
+    url = f"jdbc:derby:memory:stream_{uuid.uuid4().hex[:6]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    scores = spark.read.parquet(table_path(small_dir, "score_rows"))
+    create_like(scores, url, "SCORES", props)
+    stream = spark.readStream.schema(SCHEMAS["score_rows"]).parquet(table_path(small_dir, "score_rows*"))
+    q = append_stream(stream, str(tmp_path / "ck"), url, "SCORES", "entry_id", props)
+    q.processAllAvailable()
+    q.stop()
+    append_once(scores, url, "SCORES", "entry_id", props)
+    got = read_whole(spark, url, "SCORES", props)
+    assert got.count() == scores.count() == got.select("entry_id").distinct().count()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import strict_int
+from tidepool.session import work_dir
 from tidepool.sources.tables import read_table, read_unique
 
 OPS = {1: "insert", 2: "update", 3: "delete"}
@@ -86,9 +87,19 @@ def change_statements(changes: DataFrame) -> DataFrame:
     return changes.select("log_pos", "idx", stmt.alias("stmt"))
 
 
+NORMALIZED_SCHEMA = ("log_pos bigint, idx int, exec_time timestamp, db string, tbl string, event_type int, "
+                     "op string, before map<string,string>, after map<string,string>, pk string")
+
+
 def binlog_to_statements(spark: SparkSession, sf_dir: str, pattern: str = ".*") -> DataFrame:
-    """One SQL statement per changed row of the change log."""
-    return change_statements(row_changes(read_unique(spark, sf_dir, "binlog_entries"), pattern))
+    """One SQL statement per changed row of the change log.
+
+    The normalized change rows, with their before and after images, are
+    written first; the statements are made from that written table.
+    """
+    folder = work_dir(spark, "normalized-changes")
+    row_changes(read_unique(spark, sf_dir, "binlog_entries"), pattern).write.mode("overwrite").parquet(folder)
+    return change_statements(spark.read.schema(NORMALIZED_SCHEMA).parquet(folder))
 
 
 # ---- replication ------------------------------------------------------------------------------
