@@ -21,3 +21,22 @@ def write_tables(spark, folder: str, **tables) -> str:
 def readings_rows(items):
     """(sensor, vc, ts) triples as water_readings rows, one second apart in arrival order."""
     return [(i + 1, at(i), s, vc, ts, 1) for i, (s, vc, ts) in enumerate(items)]
+
+
+def land_in_thirds(df, folder: str, time_col: str = "arrival") -> str:
+    """Write ``df`` as three files of consecutive arrival ranges, in order, and return a glob of them.
+
+    Copies of a message share their arrival time, so they land in one file.
+    """
+    from pyspark.sql import functions as F
+
+    cuts = df.select(F.unix_micros(time_col).alias("t")).approxQuantile("t", [1 / 3, 2 / 3], 0.0)
+    bounds = [None, *cuts, None]
+    for i in range(3):
+        part = df
+        if bounds[i] is not None:
+            part = part.filter(F.unix_micros(time_col) > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.unix_micros(time_col) <= bounds[i + 1])
+        part.coalesce(1).write.parquet(f"{folder}/part-{i}")
+    return f"{folder}/*"

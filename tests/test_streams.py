@@ -101,3 +101,25 @@ def test_sql_filter_runs_on_a_stream(spark, tmp_path):
                      .select("seq", "id", "ts", "vc"))
     want = spark_rows(readings.sql_stream_filter(spark, d))
     assert got == want, diff(got, want)
+
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_topic_streams_resume_across_three_files(spark, tmp_path, which):
+    from helpers import land_in_thirds
+
+    from tidepool.sources.tables import read_table
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    trades = land_in_thirds(read_table(spark, d, "trade_messages"), str(tmp_path / "trades"))
+    stocks = land_in_thirds(read_table(spark, d, "stock_lines"), str(tmp_path / "stocks"))
+    for name, glob, schema, job, want in [
+        ("trades", trades, SCHEMAS["trade_messages"], trade_totals_stream, lines.trade_running_volume),
+        ("stocks", stocks, SCHEMAS["stock_lines"], stock_volume_stream, lines.stock_window_volume),
+    ]:
+        base = str(tmp_path / f"{name}-job")
+        stream = file_stream(spark, glob, schema, max_files_per_trigger=1)
+        job(stream, base, max_batches=1)
+        got = spark_rows(job(stream, base))
+        expected = spark_rows(want(spark, d))
+        assert got == expected, (name, diff(got, expected))

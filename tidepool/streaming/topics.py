@@ -38,7 +38,8 @@ STOCK_SCHEMA = ("stock_code string, window_start timestamp, window_end timestamp
                 "vol bigint, n_lines bigint")
 
 
-def stock_volume_stream(lines: DataFrame, base: str, size: str = "5 seconds") -> DataFrame:
+def stock_volume_stream(lines: DataFrame, base: str, size: str = "5 seconds",
+                        max_batches: int | None = None) -> DataFrame:
     """Stock volume per code and arrival window from a stream of raw lines; returns the result.
 
     Copies of a line share offset and arrival, so de-duplication is bounded
@@ -46,6 +47,7 @@ def stock_volume_stream(lines: DataFrame, base: str, size: str = "5 seconds") ->
     window's row is rewritten whenever a later batch adds to it.
     """
     spark = lines.sparkSession
+    # ``max_batches`` stops the run midway (see ``run_available``); calling again resumes it.
     parsed = with_stock_fields(lines.withWatermark("arrival", "1 minute").dropDuplicates(["offset", "arrival"]))
     quarantine(parsed, f"{base}/checkpoint-quarantine", f"{base}/quarantine")
     valid = valid_rows(parsed)
@@ -54,7 +56,8 @@ def stock_volume_stream(lines: DataFrame, base: str, size: str = "5 seconds") ->
                 F.sum("vol").alias("vol"), F.count(F.lit(1)).alias("n_lines"))
            .select("stock_code", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                    "stock_name", "vol", "n_lines"))
-    run_available(agg, f"{base}/checkpoint", batch_folder_sink(f"{base}/out"), output_mode="update")
+    run_available(agg, f"{base}/checkpoint", batch_folder_sink(f"{base}/out"), output_mode="update",
+                  max_batches=max_batches)
     return latest_versions(spark, f"{base}/out", STOCK_SCHEMA, ["stock_code", "window_start"])
 
 
@@ -75,7 +78,7 @@ def _running_total(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
                         "volume": pdf["volume"].astype("int64"), "total_volume": totals})
 
 
-def trade_totals_stream(messages: DataFrame, base: str) -> DataFrame:
+def trade_totals_stream(messages: DataFrame, base: str, max_batches: int | None = None) -> DataFrame:
     """Running total volume per symbol from a stream of JSON messages, from the earliest offset.
 
     The total per symbol is keyed state in the checkpoint; within a batch a
@@ -87,5 +90,5 @@ def trade_totals_stream(messages: DataFrame, base: str) -> DataFrame:
     valid = valid_rows(parsed).select("offset", "arrival", "symbol", "volume")
     totals = valid.groupBy("symbol").applyInPandasWithState(
         _running_total, TRADE_OUT, TRADE_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_available(totals, f"{base}/checkpoint", batch_folder_sink(f"{base}/out"))
+    run_available(totals, f"{base}/checkpoint", batch_folder_sink(f"{base}/out"), max_batches=max_batches)
     return spark.read.schema(TRADE_OUT).parquet(f"{base}/out/batch=*")
