@@ -123,3 +123,28 @@ def test_topic_streams_resume_across_three_files(spark, tmp_path, which):
         got = spark_rows(job(stream, base))
         expected = spark_rows(want(spark, d))
         assert got == expected, (name, diff(got, expected))
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_windowed_top_n_streams_equal_batch(spark, tmp_path, which):
+    from helpers import land_in_thirds
+
+    from tidepool.plans import eventtime
+    from tidepool.sources.tables import read_table
+    from tidepool.streaming.topn import WindowTopN, run_top_n
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    glob = land_in_thirds(read_table(spark, d, "water_readings"), str(tmp_path / "readings"))
+    cases = [
+        (WindowTopN(str(tmp_path / "sensors"), "sensor_id", "string"), eventtime.keyed_topn_busiest_sensors),
+        (WindowTopN(str(tmp_path / "levels"), "vc", "int", by_first_seen=True, required=("ts", "vc")),
+         eventtime.window_top_values),
+    ]
+    for job, batch_job in cases:
+        stream = file_stream(spark, glob, SCHEMAS["water_readings"], max_files_per_trigger=1)
+        run_top_n(stream, job, max_batches=1)
+        run_top_n(stream, job)
+        job.flush(spark)
+        got = spark_rows(job.results(spark))
+        want = spark_rows(batch_job(spark, d))
+        assert got == want, diff(got, want)

@@ -37,7 +37,8 @@ FIRINGS = "id string, window_start timestamp, window_end timestamp, firing int,
 LATE = "offset bigint, id string, vc int, ts bigint, window_end timestamp, watermark timestamp"
 
 
-def _latest(spark: SparkSession, folder: str, before: int) -> str | None:
+def latest_batch(spark: SparkSession, folder: str, before: int) -> str | None:
+    """The newest complete ``batch=<id>`` folder below ``folder`` with an id under ``before``."""
     if not exists(spark, folder):
         return None
     jvm = spark.sparkContext._jvm
@@ -60,11 +61,11 @@ class LateWindows:
         self.base, self.size, self.delay, self.lateness = base, size, delay, lateness
 
     def _high_water(self, spark: SparkSession, batch_id: int):
-        path = _latest(spark, f"{self.base}/high_water", batch_id)
+        path = latest_batch(spark, f"{self.base}/high_water", batch_id)
         return spark.read.parquet(path).first()["m"] if path else None
 
     def _state(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        path = _latest(spark, f"{self.base}/state", batch_id)
+        path = latest_batch(spark, f"{self.base}/state", batch_id)
         return spark.read.schema(STATE).parquet(path) if path else spark.createDataFrame([], STATE)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
