@@ -56,7 +56,7 @@ def _struct_type(df: DataFrame) -> str:
 
 def latest_before(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
                   left_id: str, right_id: str, *, both_ways: bool = False, dedup: bool = False,
-                  rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                  rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """As-of join over the tagged union of both sides (see ``tagged_union``).
 
     Every row gets ``_last_r``: the latest right record of its key strictly

@@ -11,11 +11,13 @@ single task outright.
 ``ordered_scan`` computes the same values in two levels, the classic
 parallel prefix scan:
 
-1. Keys whose row count exceeds ``rows_per_chunk`` are "hot". Their rows are
-   cut into contiguous chunks of arrival time, sized so each chunk holds
-   about ``rows_per_chunk`` rows; every other key is one chunk. The hot-key
-   table has at most ``n / rows_per_chunk`` rows, so broadcasting it is
-   safe by construction.
+1. Keys with more rows than an even share of the cluster's cores would get
+   (``n / (4 * cores)``, capped by ``rows_per_chunk``) are "hot". Their rows
+   are cut into contiguous chunks of arrival time of about that many rows;
+   every other key is one group. There are at most 200 000 chunks, so the
+   hot-key table and the carry table below are bounded by construction and
+   safe to broadcast. Without a key (a watermark) the whole input is cut
+   into such chunks.
 2. Window functions run per (key, chunk), giving each row its value within
    its chunk. One shuffle on (key, chunk) feeds both this and the optional
    removal of repeated deliveries.
@@ -37,9 +39,39 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_CHUNK = 2_000_000
-# Upper bound on chunks of hot keys (and so on the broadcast carry table).
+from tidepool.session import checkpoint_root
+
+# None: size chunks from the data and the cluster (see ``chunk_plan``).
+DEFAULT_ROWS_PER_CHUNK: int | None = None
+# Upper bound on chunks (and so on the broadcast hot-key and carry tables).
 MAX_CHUNKS = 200_000
+# A key is hot when it holds more than this many times an even per-core share of
+# the rows, and at least HOT_KEY_MIN_ROWS: only then does it outlast the other
+# tasks by enough to pay for the carry between chunks.
+HOT_KEY_SHARES = 2
+HOT_KEY_MIN_ROWS = 1_000_000
+# Chunks aim at a quarter of a per-core share, within these bounds.
+TASKS_PER_CORE = 4
+MIN_CHUNK_ROWS = 50_000
+MAX_CHUNK_ROWS = 10_000_000
+
+
+def chunk_plan(n: int, cores: int, keyed: bool, rows_per_chunk: int | None) -> tuple[int, int]:
+    """(hot threshold, rows per chunk) for ``n`` rows on ``cores`` cores.
+
+    With ``rows_per_chunk`` given, both are that number. Otherwise keys are
+    hot above ``max(HOT_KEY_MIN_ROWS, 2 * n / cores)`` rows and chunks hold
+    about ``n / (4 * cores)`` rows; a scan without a key is chunked once it
+    has more than one chunk's worth. Chunks never number more than
+    ``MAX_CHUNKS``.
+    """
+    least = max(math.ceil(n / MAX_CHUNKS), 1)
+    if rows_per_chunk is not None:
+        size = max(int(rows_per_chunk), least)
+        return size, size
+    size = max(least, min(MAX_CHUNK_ROWS, max(MIN_CHUNK_ROWS, math.ceil(n / (TASKS_PER_CORE * cores)))))
+    hot = max(HOT_KEY_MIN_ROWS, math.ceil(HOT_KEY_SHARES * n / cores), size) if keyed else size
+    return hot, size
 
 CHUNK = "_chunk"
 _HOT = "_hot"
@@ -127,7 +159,7 @@ def with_chunks(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
 ) -> tuple[DataFrame, bool]:
     """Add ``_chunk`` (contiguous slice of ``time_col``) and ``_hot`` columns.
 
@@ -148,19 +180,20 @@ def with_chunks(
     n = int(stats["n"] or 0)
     lo = int(stats["lo"] or 0)
     span = int(stats["hi"] or 0) - lo + 1
-    rows = max(int(rows_per_chunk), math.ceil(n / MAX_CHUNKS), 1)
+    cores = max(int(df.sparkSession.sparkContext.defaultParallelism), 1)
+    threshold, rows = chunk_plan(n, cores, bool(keys), rows_per_chunk)
     top = int(stats["top"] or 0) if keys else n
-    if top <= rows:
+    if top <= threshold:
         return df.withColumn(COLD, F.lit(True)), False
     offset = axis - F.lit(lo)
     if not keys:
         width = max(math.ceil(span * rows / n), 1)
         return (df.withColumn(CHUNK, F.floor(offset / F.lit(width)).cast("long"))
                 .withColumn(_HOT, F.lit(True))), True
-    # Keys holding more than `rows` rows; there are at most n / rows of them.
+    # Keys holding more than `threshold` rows; there are at most n / threshold of them.
     hk = [f"_hk{i}" for i in range(len(keys))]
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > rows)
+           .filter(F.col("_n") > threshold)
            .select(*[F.col(k).alias(h) for k, h in zip(keys, hk)],
                    F.ceil(F.lit(float(span) * rows) / F.col("_n")).cast("long").alias("_width")))
     cond = [df[k].eqNullSafe(hot[h]) for k, h in zip(keys, hk)]
@@ -178,7 +211,7 @@ def ordered_scan(
     *,
     time_col: str = "arrival",
     dedup: Sequence[str] | None = None,
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
     keep_chunks: bool = False,
 ) -> DataFrame:
     """Add one column per ``Running`` spec, computed in ``order`` within ``keys``.
@@ -225,7 +258,14 @@ def ordered_scan(
                            *[_carry(s, F.col(f"_s_{s.name}"), cframe).alias(f"_c_{s.name}") for s in specs])
     cond = [local[k].eqNullSafe(carry[c]) for k, c in zip(keys, ck)] + [local[CHUNK] == carry["_cchunk"]]
     out = local.join(F.broadcast(carry), cond, "left")
-    return out.select(
+    result = out.select(
         *[local[c] for c in kept],
         *[_combine(s, F.col(f"_c_{s.name}"), F.col(f"_l_{s.name}")).alias(s.name) for s in specs],
     )
+    if keep_chunks:
+        # A further scan reads this result twice (its chunks and their summaries);
+        # a reliable checkpoint in the shared folder computes it once, keeps its
+        # partitioning, and survives the loss of executors.
+        checkpoint_root(result.sparkSession)
+        return result.checkpoint(eager=True)
+    return result

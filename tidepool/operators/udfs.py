@@ -112,7 +112,7 @@ def register_sql_aggregate(spark: SparkSession, name: str, acc: Accumulator, ret
 def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: Callable[[], Any],
                step: Callable[[Any, dict], Any], acc_type: T.DataType, *,
                merge: Callable[[Any, Any], Any] | None = None, time_col: str | None = None,
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK, acc_name: str = "acc") -> DataFrame:
+               rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK, acc_name: str = "acc") -> DataFrame:
     """Fold each key's rows in ``order`` with ``step(acc, row_dict)``; one output row per input row.
 
     Rows are hash-partitioned by key (and chunk), sorted inside partitions

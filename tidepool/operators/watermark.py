@@ -28,7 +28,7 @@ def with_watermark_column(
     event_seconds: str = "ts",
     order: Sequence[str] = ("arrival", "seq"),
     dedup: Sequence[str] | None = ("seq",),
-    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """Add ``_max_ts_before``: the largest event time of all earlier rows (null for none)."""
     return ordered_scan(df, [], list(order),

@@ -23,7 +23,7 @@ def _timed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def watermark_trace(spark: SparkSession, sf_dir: str, delay_seconds: int = 3,
-                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """For each reading, the watermark in force when it arrived and whether it is behind it."""
     wm = with_watermark_column(read_table(spark, sf_dir, "water_readings"), rows_per_chunk=rows_per_chunk)
     mark = watermark_ts(delay_seconds)
@@ -32,7 +32,7 @@ def watermark_trace(spark: SparkSession, sf_dir: str, delay_seconds: int = 3,
 
 
 def late_rate_by_sensor(spark: SparkSession, sf_dir: str, delay_seconds: int = 3,
-                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                        rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor and UTC hour of arrival, the share of readings that arrive behind the watermark.
 
     A reading is behind when its event time is at or below the watermark it
@@ -49,7 +49,7 @@ def late_rate_by_sensor(spark: SparkSession, sf_dir: str, delay_seconds: int = 3
 
 
 def counted_windows(readings: DataFrame, size: int, slide: int, delay_seconds: int,
-                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """One row per (reading, window holding it) that the window still accepted on arrival.
 
     A window stops accepting once the watermark has reached its end - 1 ms.
@@ -63,7 +63,7 @@ def counted_windows(readings: DataFrame, size: int, slide: int, delay_seconds: i
 
 
 def window_sliding_event(spark: SparkSession, sf_dir: str, size: int = 10, slide: int = 5,
-                         delay_seconds: int = 3, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                         delay_seconds: int = 3, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor, count and sum levels in sliding event-time windows under a watermark."""
     counted = counted_windows(_timed(spark, sf_dir), size, slide, delay_seconds, rows_per_chunk)
     return (counted.groupBy("sensor_id", "window_start", "window_end")
@@ -71,7 +71,7 @@ def window_sliding_event(spark: SparkSession, sf_dir: str, size: int = 10, slide
 
 
 def window_all_counts(spark: SparkSession, sf_dir: str, size: int = 10, delay_seconds: int = 3,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Without a key: readings, distinct sensors and level sum per event-time window."""
     counted = counted_windows(_timed(spark, sf_dir), size, size, delay_seconds, rows_per_chunk)
     return (counted.groupBy("window_start", "window_end")
@@ -80,7 +80,7 @@ def window_all_counts(spark: SparkSession, sf_dir: str, size: int = 10, delay_se
 
 
 def monotonic_event_windows(spark: SparkSession, sf_dir: str, size: int = 10,
-                            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                            rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor tumbling event-time windows under a watermark that assumes ordered time."""
     counted = counted_windows(_timed(spark, sf_dir), size, size, 0, rows_per_chunk)
     return (counted.groupBy("sensor_id", "window_start", "window_end")
@@ -88,7 +88,7 @@ def monotonic_event_windows(spark: SparkSession, sf_dir: str, size: int = 10,
 
 
 def idle_input_windows(spark: SparkSession, sf_dir: str, size: int = 10,
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Odd and even level counts per window over two inputs (the hot sensor and the rest).
 
     The inputs are unioned before one watermark is taken, so the watermark is
@@ -110,7 +110,7 @@ def _top_n(counts: DataFrame, n: int, order: list) -> DataFrame:
 
 def keyed_topn_busiest_sensors(spark: SparkSession, sf_dir: str, n: int = 2, size: int = 10,
                                slide: int = 5, delay_seconds: int = 3,
-                               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                               rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sliding window, the ``n`` sensors with the most readings (ties: smaller id).
 
     Two stages, as a keyed stream job does it: an incremental count per
@@ -124,7 +124,7 @@ def keyed_topn_busiest_sensors(spark: SparkSession, sf_dir: str, n: int = 2, siz
 
 
 def window_top_values(spark: SparkSession, sf_dir: str, n: int = 2, size: int = 10, slide: int = 5,
-                      delay_seconds: int = 3, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      delay_seconds: int = 3, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sliding window over all sensors, the ``n`` most frequent levels (ties: seen first)."""
     readings = _timed(spark, sf_dir).filter(F.col("vc").isNotNull())
     counted = counted_windows(readings, size, slide, delay_seconds, rows_per_chunk)
@@ -157,7 +157,7 @@ def timer_processing_time(spark: SparkSession, sf_dir: str, delay_seconds: int =
 # ---- late data over raw sensor lines ---------------------------------------------------------
 
 def classified_lines(spark: SparkSession, sf_dir: str, size: int = 10, delay_seconds: int = 3,
-                     lateness_seconds: int = 2, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                     lateness_seconds: int = 2, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Parsed sensor lines with their window and class: on_time, accepted (late but
     within the allowed lateness) or dropped (its window already closed)."""
     lines = read_table(spark, sf_dir, "sensor_lines").select("offset", "arrival", "value")
@@ -176,7 +176,7 @@ def classified_lines(spark: SparkSession, sf_dir: str, size: int = 10, delay_sec
 
 
 def late_window_report(spark: SparkSession, sf_dir: str, size: int = 10, delay_seconds: int = 3,
-                       lateness_seconds: int = 2, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       lateness_seconds: int = 2, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Window firings per sensor with allowed lateness.
 
     A window's first firing holds its on-time lines (when the watermark
@@ -204,7 +204,7 @@ def late_window_report(spark: SparkSession, sf_dir: str, size: int = 10, delay_s
 
 
 def late_rows_side_output(spark: SparkSession, sf_dir: str, size: int = 10, delay_seconds: int = 3,
-                          lateness_seconds: int = 2, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                          lateness_seconds: int = 2, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Parsed lines that arrived after their window closed, with the watermark they met."""
     lines = classified_lines(spark, sf_dir, size, delay_seconds, lateness_seconds, rows_per_chunk)
     return (lines.filter(F.col("class") == "dropped")

@@ -25,7 +25,7 @@ def _stations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_join_latest(spark: SparkSession, sf_dir: str,
-                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                       rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Pair each reading and each command with the other stream's latest earlier record.
 
     The two streams merge in time order (readings at arrival, commands at
@@ -46,7 +46,7 @@ def stream_join_latest(spark: SparkSession, sf_dir: str,
 
 
 def join_broadcast_rules(spark: SparkSession, sf_dir: str,
-                         rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                         rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Each reading with the latest command of its sensor issued at or before its arrival."""
     readings = read_table(spark, sf_dir, "water_readings").select("seq", "arrival", "sensor_id", "vc")
     commands = _commands(spark, sf_dir).select("cmd_id", "issued", "sensor_id", "command", "setpoint")
@@ -166,7 +166,7 @@ def site_hourly_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def site_daily_alerts(spark: SparkSession, sf_dir: str,
-                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                      rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Jump alerts counted per site and UTC day of arrival (site null without a station)."""
     alerts = jump_alerts(read_table(spark, sf_dir, "water_readings"), rows_per_chunk=rows_per_chunk)
     st = broadcast_if_small(_stations(spark, sf_dir).select("sensor_id", "site"))

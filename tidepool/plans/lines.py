@@ -77,7 +77,7 @@ def parsed_trades(trades: DataFrame) -> DataFrame:
 
 
 def trade_running_volume(spark: SparkSession, sf_dir: str,
-                         rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                         rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """For each valid trade message, the running total volume of its symbol."""
     t = parsed_trades(read_table(spark, sf_dir, "trade_messages"))
     out = ordered_scan(t, ["symbol"], ["arrival", "offset"], [Running("total_volume", "sum", F.col("volume"))],

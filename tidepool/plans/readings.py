@@ -209,7 +209,7 @@ def window_process_records(spark: SparkSession, sf_dir: str, size: str = "10 sec
 
 # ---- sessions ------------------------------------------------------------------------------------
 
-def sessions(df: DataFrame, gap_us, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def sessions(df: DataFrame, gap_us, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor sessions on arrival time; each reading spans [arrival, arrival + gap).
 
     Overlapping or touching spans merge. In arrival order a reading opens a
@@ -233,13 +233,13 @@ def sessions(df: DataFrame, gap_us, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK
 
 
 def session_window_processing(spark: SparkSession, sf_dir: str, gap_seconds: int = 5,
-                              rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                              rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor sessions of arrival time that end after ``gap`` seconds without a reading."""
     return sessions(read_table(spark, sf_dir, "water_readings"), F.lit(gap_seconds * 1_000_000), rows_per_chunk)
 
 
 def session_window_dynamic(spark: SparkSession, sf_dir: str,
-                           rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                           rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor sessions where each reading's gap is its own report interval."""
     r = read_table(spark, sf_dir, "water_readings").filter(F.col("interval_s") > 0)
     return sessions(r, F.col("interval_s").cast("long") * 1_000_000, rows_per_chunk)

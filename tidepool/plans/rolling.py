@@ -30,7 +30,7 @@ def _levels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def jump_levels(readings: DataFrame, threshold: int = 10,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Every reading with the sensor's previous level (0 before the first)."""
     scanned = ordered_scan(readings.filter(F.col("vc").isNotNull()), KEY, ORDER,
                            [Running("prev", "last", F.col("vc"), inclusive=False)],
@@ -39,7 +39,7 @@ def jump_levels(readings: DataFrame, threshold: int = 10,
 
 
 def jump_alerts(readings: DataFrame, threshold: int = 10,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Readings whose level differs from the sensor's previous one by more than ``threshold``."""
     return (jump_levels(readings, threshold, rows_per_chunk)
             .filter(F.abs(F.col("vc") - F.col("prev_vc")) > threshold)
@@ -47,14 +47,14 @@ def jump_alerts(readings: DataFrame, threshold: int = 10,
 
 
 def jump_alert(spark: SparkSession, sf_dir: str, threshold: int = 10,
-               rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+               rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Alert when a level jumps by more than 10 from the sensor's previous level."""
     return jump_alerts(read_table(spark, sf_dir, "water_readings"), threshold,
                        rows_per_chunk).drop("arrival")
 
 
 def value_histogram(spark: SparkSession, sf_dir: str,
-                    rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """After each reading, how many times its sensor has now seen this level.
 
     The per-sensor map state of a stream job is a running count keyed by
@@ -67,7 +67,7 @@ def value_histogram(spark: SparkSession, sf_dir: str,
 
 
 def running_avg(spark: SparkSession, sf_dir: str,
-                rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """After each reading, the sensor's mean level so far (sum and count state)."""
     out = ordered_scan(_levels(spark, sf_dir), KEY, ORDER,
                        [Running("s", "sum", F.col("vc").cast("long")), Running("c", "count", F.col("vc"))],
@@ -85,18 +85,18 @@ def _rolling_extreme(spark: SparkSession, sf_dir: str, kind: str, name: str,
                       F.col("first.interval_s").alias("interval_s"))
 
 
-def rolling_min(spark: SparkSession, sf_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def rolling_min(spark: SparkSession, sf_dir: str, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Running minimum level; other fields stay those of the sensor's first reading."""
     return _rolling_extreme(spark, sf_dir, "min", "vc_min", rows_per_chunk)
 
 
-def rolling_max(spark: SparkSession, sf_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def rolling_max(spark: SparkSession, sf_dir: str, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Running maximum level; other fields stay those of the sensor's first reading."""
     return _rolling_extreme(spark, sf_dir, "max", "vc_max", rows_per_chunk)
 
 
 def rolling_max_by(spark: SparkSession, sf_dir: str,
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """The whole reading holding the sensor's highest level so far; the earlier wins ties.
 
     The maximum of a struct compares field by field, so (vc, -arrival, -seq)
@@ -118,7 +118,7 @@ def rolling_max_by(spark: SparkSession, sf_dir: str,
 
 
 def rolling_reduce(spark: SparkSession, sf_dir: str,
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """A running fold that sums the level and keeps the latest event time."""
     out = ordered_scan(_levels(spark, sf_dir), KEY, ORDER,
                        [Running("vc_sum", "sum", F.col("vc").cast("long"))],
@@ -127,7 +127,7 @@ def rolling_reduce(spark: SparkSession, sf_dir: str,
 
 
 def changelog_aggregate(spark: SparkSession, sf_dir: str,
-                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                        rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """The per-sensor running sum as a changelog: +I first, then -U old / +U new."""
     out = ordered_scan(_levels(spark, sf_dir), KEY, ORDER,
                        [Running("new", "sum", F.col("vc").cast("long")),
@@ -145,7 +145,7 @@ def changelog_aggregate(spark: SparkSession, sf_dir: str,
 
 
 def ttl_last_value(spark: SparkSession, sf_dir: str, ttl_seconds: int = 10, threshold: int = 10,
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Read the stored level (expiring ``ttl`` after its last access), then store vc if above 10.
 
     Every reading reads the state, and a read refreshes its access time, so
@@ -170,7 +170,7 @@ def ttl_last_value(spark: SparkSession, sf_dir: str, ttl_seconds: int = 10, thre
 
 
 def sensor_silence_report(spark: SparkSession, sf_dir: str, gap_seconds: int = 60,
-                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                          rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor, every silence: consecutive arrivals more than ``gap_seconds`` apart.
 
     One row per gap: sensor_id, gap_start (the earlier arrival), gap_end
@@ -193,7 +193,7 @@ def count_ranked(readings: DataFrame, rows_per_chunk: int) -> DataFrame:
 
 
 def count_window_tumbling(spark: SparkSession, sf_dir: str, size: int = 5,
-                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                          rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Sum of every ``size`` consecutive levels of a sensor; an unfinished tail gives nothing."""
     ranked = count_ranked(read_table(spark, sf_dir, "water_readings"), rows_per_chunk)
     return (ranked.withColumn("window_no", F.floor((F.col("r") - 1) / size).cast("long") + 1)
@@ -204,7 +204,7 @@ def count_window_tumbling(spark: SparkSession, sf_dir: str, size: int = 5,
 
 
 def count_window_sliding(spark: SparkSession, sf_dir: str, size: int = 5, slide: int = 2,
-                         rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                         rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """On every ``slide``-th reading of a sensor, the sum of its last ``size`` levels.
 
     Each reading of rank q belongs to the firings at ranks r = q .. q+size-1
@@ -301,7 +301,7 @@ def _top_k_merge(k: int):
 
 
 def topk_running(spark: SparkSession, sf_dir: str, k: int = 3,
-                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                 rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """After each reading, the sensor's ``k`` largest levels so far, descending, repeats kept.
 
     A per-sensor fold with a k-element list as state. Merging two such lists

@@ -116,7 +116,7 @@ def _as_dict(x):
     return {"n": x[0], "faults": x[1], "last_good": x[2]}
 
 
-def udf_keyed_fold(spark: SparkSession, sf_dir: str, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def udf_keyed_fold(spark: SparkSession, sf_dir: str, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor, a user fold over readings in arrival order: readings so far, bad readings so
     far (null, fault or spike) and the last good level. The fold has a merge, so hot sensors
     fold in parallel chunks."""
@@ -206,7 +206,7 @@ def every_nth_or_spike(n: int = 50) -> Column:
     return (F.col("n") % n == 0) | (F.col("vc") == 9999)
 
 
-def global_window(df: DataFrame, trigger: Column, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def global_window(df: DataFrame, trigger: Column, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """One endless window per sensor; a row is emitted only where ``trigger`` holds.
 
     The window's contents so far are running aggregates (count and level
@@ -219,7 +219,7 @@ def global_window(df: DataFrame, trigger: Column, rows_per_chunk: int = DEFAULT_
 
 
 def window_global_trigger(spark: SparkSession, sf_dir: str, every: int = 50,
-                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                          rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per sensor endless window emitting (count, level sum) when the trigger fires."""
     out = global_window(read_table(spark, sf_dir, "water_readings"), every_nth_or_spike(every), rows_per_chunk)
     reason = F.when(F.col("vc") == 9999, F.lit("spike")).otherwise(F.lit("count"))

@@ -36,7 +36,7 @@ def word_top_k(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rnk"), "word", "n")
 
 
-def running_word_counts(lines: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def running_word_counts(lines: DataFrame, rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per token, how often its word has occurred up to and including it, in (line_id, pos) order.
 
     Frequent words are hot keys; the chunked scan slices them by line_id.
@@ -47,14 +47,14 @@ def running_word_counts(lines: DataFrame, rows_per_chunk: int = DEFAULT_ROWS_PER
 
 
 def word_count_to_files_rows(spark: SparkSession, sf_dir: str,
-                             rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                             rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """The running word count emitted after every token."""
     return running_word_counts(read_table(spark, sf_dir, "text_lines"), rows_per_chunk).select(
         "line_id", "pos", "word", "n")
 
 
 def word_count_generated(spark: SparkSession, sf_dir: str,
-                         rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                         rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Generated word ids mapped through the lexicon, with a running count per word.
 
     The lexicon is a fixed dictionary of a few rows and is broadcast; an id
