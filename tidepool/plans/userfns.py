@@ -4,7 +4,7 @@ window with a trigger, and a custom source and sink.
 
 User code runs vectorized over Arrow batches (pandas UDFs, ``mapInPandas``,
 ``applyInPandas``) wherever the function allows it; row-at-a-time Python is
-limited to the table function, whose contract is one call per input row.
+limited to the table function, which by design is called once per input row.
 """
 
 from __future__ import annotations
