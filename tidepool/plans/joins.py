@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import valid_rows, with_sensor_fields
 from tidepool.operators.joins import broadcast_if_small, interval_join, latest_before
-from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK
+from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
 from tidepool.plans.rolling import jump_alerts
 from tidepool.sources.tables import read_table, read_unique
 
@@ -176,6 +176,37 @@ def site_daily_alerts(spark: SparkSession, sf_dir: str,
             .agg(F.count(F.lit(1)).alias("n_alerts"), F.countDistinct("sensor_id").alias("n_sensors")))
 
 
+def station_level_exceedance(spark: SparkSession, sf_dir: str,
+                             rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per station and UTC day, how long its level stayed above the station's maximum.
+
+    Readings with a level are taken per sensor in (arrival, seq) order; the
+    span from one reading to the next counts as above when the earlier
+    level exceeds max_level, and belongs to the day the span starts. One
+    row per station and day with a reading: sensor_id, site, day, n (readings
+    that day), n_above (those above max_level) and seconds_above.
+    """
+    st = broadcast_if_small(_stations(spark, sf_dir).select("sensor_id", "site", "max_level"))
+    r = (read_table(spark, sf_dir, "water_readings").filter(F.col("vc").isNotNull())
+         .select("seq", "arrival", "sensor_id", "vc").join(st, "sensor_id", "inner"))
+    prev = F.struct(F.col("arrival").alias("at"), F.col("vc").alias("vc"))
+    scanned = ordered_scan(r, ["sensor_id"], ["arrival", "seq"], [Running("prev", "last", prev, inclusive=False)],
+                           dedup=["seq"], rows_per_chunk=rows_per_chunk)
+
+    def day(ts):
+        return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+    above_span = (F.unix_micros("arrival") - F.unix_micros("prev.at")) / 1_000_000
+    spans = (scanned.filter(F.col("prev.vc") > F.col("max_level"))
+             .select("sensor_id", "site", day(F.col("prev.at")).alias("day"), above_span.alias("secs")))
+    per_day = (scanned.groupBy("sensor_id", "site", day(F.col("arrival")).alias("day"))
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("vc") > F.col("max_level")).alias("n_above")))
+    span_sum = spans.groupBy("sensor_id", "site", "day").agg(F.sum("secs").alias("seconds_above"))
+    return (per_day.join(span_sum, ["sensor_id", "site", "day"], "left")
+            .select("sensor_id", "site", "day", "n", "n_above",
+                    F.coalesce("seconds_above", F.lit(0.0)).alias("seconds_above")))
+
+
 # ---- the same results stated in SQL (DuckDB dialect), used by the tests ------------------------
 
 _R = "WITH r AS (SELECT DISTINCT ON (seq) * FROM water_readings)\n"
@@ -235,3 +266,14 @@ a AS (SELECT * FROM p WHERE abs(vc - prev_vc) > 10)
 SELECT s.site, (a.arrival AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n_alerts,
   count(DISTINCT a.sensor_id) AS n_sensors
 FROM a LEFT JOIN stations s ON a.sensor_id = s.sensor_id GROUP BY ALL"""
+
+STATION_LEVEL_EXCEEDANCE_SQL = """WITH r AS (SELECT DISTINCT ON (seq) w.seq, w.arrival, w.sensor_id, w.vc, s.site,
+  s.max_level FROM water_readings w JOIN stations s ON w.sensor_id = s.sensor_id WHERE w.vc IS NOT NULL),
+p AS (SELECT *, lag(arrival) OVER o AS pa, lag(vc) OVER o AS pv FROM r
+  WINDOW o AS (PARTITION BY sensor_id ORDER BY arrival, seq)),
+d AS (SELECT sensor_id, site, (arrival AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n,
+  count(*) FILTER (vc > max_level) AS n_above FROM r GROUP BY ALL),
+a AS (SELECT sensor_id, site, (pa AT TIME ZONE 'UTC')::DATE AS day,
+  sum((epoch_us(arrival) - epoch_us(pa)) / 1000000.0) AS secs FROM p WHERE pv > max_level GROUP BY ALL)
+SELECT d.sensor_id, d.site, d.day, d.n, d.n_above, coalesce(a.secs, 0.0) AS seconds_above
+FROM d LEFT JOIN a ON d.sensor_id = a.sensor_id AND d.site = a.site AND d.day = a.day"""
