@@ -188,19 +188,46 @@ def with_chunks(
     offset = axis - F.lit(lo)
     if not keys:
         width = max(math.ceil(span * rows / n), 1)
-        return (df.withColumn(CHUNK, F.floor(offset / F.lit(width)).cast("long"))
-                .withColumn(_HOT, F.lit(True))), True
-    # Keys holding more than `threshold` rows; there are at most n / threshold of them.
-    hk = [f"_hk{i}" for i in range(len(keys))]
-    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .filter(F.col("_n") > threshold)
-           .select(*[F.col(k).alias(h) for k, h in zip(keys, hk)],
-                   F.ceil(F.lit(float(span) * rows) / F.col("_n")).cast("long").alias("_width")))
-    cond = [df[k].eqNullSafe(hot[h]) for k, h in zip(keys, hk)]
-    joined = df.join(F.broadcast(hot), cond, "left")
-    return (joined.withColumn(CHUNK, F.coalesce(F.floor(offset / F.col("_width")).cast("long"), F.lit(0).cast("long")))
-            .withColumn(_HOT, F.col("_width").isNotNull())
-            .drop(*hk, "_width")), True
+        sliced = df.withColumn("_w", F.lit(width).cast("long")).withColumn(_HOT, F.lit(True))
+    else:
+        # Keys holding more than `threshold` rows; there are at most n / threshold of them.
+        hk = [f"_hk{i}" for i in range(len(keys))]
+        hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+               .filter(F.col("_n") > threshold)
+               .select(*[F.col(k).alias(h) for k, h in zip(keys, hk)],
+                       F.ceil(F.lit(float(span) * rows) / F.col("_n")).cast("long").alias("_w")))
+        cond = [df[k].eqNullSafe(hot[h]) for k, h in zip(keys, hk)]
+        sliced = df.join(F.broadcast(hot), cond, "left").drop(*hk).withColumn(_HOT, F.col("_w").isNotNull())
+    sliced = sliced.withColumn("_c0", F.when(F.col(_HOT), F.floor(offset / F.col("_w")).cast("long")))
+    return _split_bursts(sliced, keys, offset, rows), True
+
+
+# Most slices an oversized chunk is cut into.
+SPLIT = 1024
+
+
+def _split_bursts(df: DataFrame, keys: list[str], offset: Column, rows: int) -> DataFrame:
+    """Turn the even time slices ``_c0`` into ``_chunk``, cutting slices that a burst made large.
+
+    Slices of hot keys are counted (one small aggregate); a slice with more
+    than twice its share of rows is cut into ``ceil(count / rows)`` finer
+    time slices. There are at most ``n / (2 * rows)`` such slices, so their
+    table is bounded and broadcast. Chunk ids stay increasing in time within
+    a key, which is all the carry between chunks needs.
+    """
+    bk = [f"_bk{i}" for i in range(len(keys))]
+    sizes = df.filter(F.col(_HOT)).groupBy(*keys, "_c0").agg(F.count(F.lit(1)).alias("_m"))
+    big = (sizes.filter(F.col("_m") > 2 * rows)
+           .select(*[F.col(k).alias(b) for k, b in zip(keys, bk)], F.col("_c0").alias("_bc"),
+                   F.least(F.ceil(F.col("_m") / F.lit(rows)), F.lit(SPLIT)).cast("long").alias("_f")))
+    cond = [df[k].eqNullSafe(big[b]) for k, b in zip(keys, bk)] + [df["_c0"] == big["_bc"]]
+    joined = df.join(F.broadcast(big), cond, "left")
+    within = offset - F.col("_c0") * F.col("_w")
+    sub = F.when(F.col("_f").isNotNull(),
+                 F.least(F.floor(within * F.col("_f") / F.col("_w")).cast("long"), F.col("_f") - 1))
+    chunk = F.col("_c0") * SPLIT + F.coalesce(sub, F.lit(0).cast("long"))
+    return (joined.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("long")))
+            .drop(*bk, "_bc", "_f", "_c0", "_w"))
 
 
 def ordered_scan(
