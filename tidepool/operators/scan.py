@@ -50,6 +50,8 @@ MAX_CHUNKS = 200_000
 # tasks by enough to pay for the carry between chunks.
 HOT_KEY_SHARES = 2
 HOT_KEY_MIN_ROWS = 1_000_000
+# Without a key, one task sorts this many rows in about a second: chunk only above it.
+GLOBAL_MIN_ROWS = 1_000_000
 # Chunks aim at a quarter of a per-core share, within these bounds.
 TASKS_PER_CORE = 4
 MIN_CHUNK_ROWS = 50_000
@@ -62,7 +64,7 @@ def chunk_plan(n: int, cores: int, keyed: bool, rows_per_chunk: int | None) -> t
     With ``rows_per_chunk`` given, both are that number. Otherwise keys are
     hot above ``max(HOT_KEY_MIN_ROWS, 2 * n / cores)`` rows and chunks hold
     about ``n / (4 * cores)`` rows; a scan without a key is chunked once it
-    has more than one chunk's worth. Chunks never number more than
+    has more than ``GLOBAL_MIN_ROWS`` rows and more than one chunk's worth. Chunks never number more than
     ``MAX_CHUNKS``.
     """
     least = max(math.ceil(n / MAX_CHUNKS), 1)
@@ -70,7 +72,7 @@ def chunk_plan(n: int, cores: int, keyed: bool, rows_per_chunk: int | None) -> t
         size = max(int(rows_per_chunk), least)
         return size, size
     size = max(least, min(MAX_CHUNK_ROWS, max(MIN_CHUNK_ROWS, math.ceil(n / (TASKS_PER_CORE * cores)))))
-    hot = max(HOT_KEY_MIN_ROWS, math.ceil(HOT_KEY_SHARES * n / cores), size) if keyed else size
+    hot = max(HOT_KEY_MIN_ROWS, math.ceil(HOT_KEY_SHARES * n / cores), size) if keyed else max(size, GLOBAL_MIN_ROWS)
     return hot, size
 
 CHUNK = "_chunk"
