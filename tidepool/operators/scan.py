@@ -11,19 +11,20 @@ single task outright.
 ``ordered_scan`` computes the same values in two levels, the classic
 parallel prefix scan:
 
-1. Keys with more rows than an even share of the cluster's cores would get
-   (``n / (4 * cores)``, capped by ``rows_per_chunk``) are "hot". Their rows
-   are cut into contiguous chunks of arrival time of about that many rows;
-   every other key is one group. There are at most 200 000 chunks, so the
-   hot-key table and the carry table below are bounded by construction and
-   safe to broadcast. Without a key (a watermark) the whole input is cut
-   into such chunks.
+1. Keys with more than twice an even per-core share of the rows (and at
+   least a million) are "hot" (see ``chunk_plan``). Their rows are cut into
+   contiguous slices of arrival time of about ``n / (4 * cores)`` rows, and
+   slices that a burst filled are cut again; every other key is one group.
+   There are at most 200 000 slices before the burst cut, so the hot-key
+   table, the burst table and the carry table are bounded by construction
+   and safe to broadcast. Without a key (a watermark) the whole input is
+   cut this way once it has more than a million rows.
 2. Window functions run per (key, chunk), giving each row its value within
    its chunk. One shuffle on (key, chunk) feeds both this and the optional
    removal of repeated deliveries.
 3. Per (key, chunk) summaries of the hot keys are combined in chunk order
-   into the carry-in of every chunk (again at most ``n / rows_per_chunk``
-   rows), broadcast back, and merged with the in-chunk values.
+   into the carry-in of every chunk (one row per chunk), broadcast back,
+   and merged with the in-chunk values.
 
 Only associative aggregates are offered: sum, count, min, max, the last
 non-null value and the first value. Min and max of a struct give arg-max
@@ -168,8 +169,9 @@ def with_chunks(
     ``time_col`` is a timestamp or an integer position such as a line number.
     Returns the DataFrame and whether any key is hot (needs a carry between
     chunks). With no hot key there are no chunks: each key is one group and
-    only a ``_cold`` marker column is added. One small job finds the row count, the time range and the
-    largest key's row count; only those scalars reach the driver.
+    only a ``_cold`` marker column is added. One small job finds the row
+    count, the time range and the largest key's row count; only those
+    scalars reach the driver.
     """
     axis = _axis(df, time_col)
     if keys:
