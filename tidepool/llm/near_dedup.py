@@ -9,14 +9,15 @@
 3. In each bucket every member is paired with one centre only, so a bucket of
    n members gives n - 1 pairs. Pairs are confirmed on full shingle sets, and
    confirmed links are joined into components.
-4. Buckets that still hold several components get another, random centre,
-   until a turn finds no new link.
+4. Buckets that still hold several components get another, random centre, in
+   turns, until a turn finds no link, or has to compare over
+   ``PAIRS_PER_LINK`` pairs for each one.
 
 With 32 bands of 4 minima a pair at similarity 0.8 shares a bucket with
 probability over 0.9999999. Similar texts that never meet as member and
-centre, and that no chain of other links connects, can stay apart; measured
-against all pairs that was about one component in a thousand within one group
-of hundreds of loosely similar texts, and none elsewhere.
+centre, and that no chain of other links connects, can stay apart. Against a
+comparison of all pairs that happened to about one text in a hundred within a
+group of hundreds of loosely similar texts, and to none elsewhere.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from tidepool.llm.links import components
 from tidepool.llm.words import hash_windows, hash_words, mix
 
 BINS, ROWS = 128, 4
+PAIRS_PER_LINK = 1000
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -140,23 +142,28 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                         .dropDuplicates(), "sets")
 
     pairs = buckets.filter("member <> centre").select(F.col("member").alias("a"), F.col("centre").alias("b"))
-    groups = components(_confirmed(pairs.distinct(), sets, percent))
+    groups = tables.saved(components(_confirmed(pairs.distinct(), sets, percent)), "groups")
     turn = 0
     while True:
-        groups, turn = tables.saved(groups, "groups"), turn + 1
+        turn += 1
         placed = buckets.join(groups, buckets["member"] == groups["node"], "left").select(
             "key", "member", F.coalesce("component", "member").alias("component"))
-        open_ = placed.groupBy("key").agg(
+        centres = placed.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("member", "key", F.lit(turn)).alias("order"), F.col("member").alias("b"),
+            F.min(F.struct(F.xxhash64("member", "key", F.lit(turn)).alias("order"), F.col("member").alias("other"),
                            F.col("component").alias("into"))).alias("centre")).filter("low <> high")
-        pairs = placed.join(open_.select("key", "centre.b", "centre.into"), "key").filter("component <> into")
-        pairs = pairs.select(F.greatest("member", "b").alias("a"), F.least("member", "b").alias("b")).distinct()
-        new = tables.saved(_confirmed(pairs, sets, percent), "links")
-        if new.isEmpty():
+        # Buckets with one component are done.
+        buckets = tables.saved(placed.join(centres.select("key", "centre.other", "centre.into"), "key"), "buckets")
+        pairs = tables.saved(buckets.filter("component <> into").select(
+            F.greatest("member", "other").alias("a"), F.least("member", "other").alias("b")).distinct(), "pairs")
+        links = tables.saved(_confirmed(pairs, sets, percent), "links")
+        found = links.count()
+        if found:
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = tables.saved(components(known.unionByName(links)), "groups")
+        if found * PAIRS_PER_LINK <= pairs.count():
             break
-        old = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = components(old.unionByName(new))
+        buckets = buckets.select("key", "member")
 
     own = (classes.join(groups, classes["member"] == groups["node"], "left").filter("copies > 1 or node is not null")
            .select("content", F.coalesce("component", "member").alias("component")))
