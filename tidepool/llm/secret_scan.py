@@ -194,11 +194,16 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(texts: DataFrame, most_rows: int = 2000) -> str | None:
-    """A field learned from the ``most_rows`` texts with a long run of digits and letters whose hashes are smallest."""
+    """A field learned from the ``most_rows`` different texts with a long run and a digit whose hashes are smallest."""
     some = texts.filter(F.col("text").rlike("[0-9]") & F.col("text").rlike("[A-Za-z0-9+/_-]{8}")).select(
-        "text", F.xxhash64("text").alias("order")).orderBy("order").limit(most_rows)
-    rows = some.repartition(1).sortWithinPartitions("order").select("text").mapInArrow(_train, "field string").collect()
-    return rows[0]["field"] if rows else None
+        "text", F.xxhash64("text").alias("order"))
+    # Only hashes are compared across tasks; then just the chosen texts move.
+    last = some.select("order").distinct().orderBy("order").limit(most_rows).agg(F.max("order")).first()[0]
+    if last is None:
+        return None
+    chosen = some.filter(F.col("order") <= last).dropDuplicates(["order"])
+    rows = chosen.repartition(1).sortWithinPartitions("order").select("text").mapInArrow(_train, "field string").collect()
+    return rows[0]["field"]
 
 
 def spans(text: str, field: Field) -> list[tuple[int, int, int]]:
