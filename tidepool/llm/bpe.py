@@ -101,12 +101,12 @@ class WordEncoder:
         self.longest, self.ahead = max(length.values()), lookahead(pairs, length)
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.word_ids = Bounded(lambda word: [self.ids[t] for t in self.stream(self.word_symbols(word))], 1 << 19)
+        self.word_ids = Bounded(lambda word: [self.ids[t] for t in self.stream(self.word_symbols(word))], 1 << 20)
         #: Decimal ids by stretch of text without white space, joined by spaces.
         self.written = Bounded(lambda stretch: " ".join(map(str, self.encode_stretch(stretch))), 1 << 19)
 
         #: The same as little-endian 32-bit numbers.
-        self.packed = Bounded(lambda stretch: array("I", self.encode_stretch(stretch)).tobytes(), 1 << 19)
+        self.packed = Bounded(lambda stretch: array("I", self.encode_stretch(stretch)).tobytes(), 1 << 20)
 
     def symbols(self, token: str) -> list[str]:
         out = list(token.removesuffix(self.end))
@@ -116,26 +116,29 @@ class WordEncoder:
 
     def word_symbols(self, word: str) -> Iterator[str]:
         """A word's bytes as letters, the last one marked as the end of the word."""
-        data = word.encode()
-        for b in islice(data, len(data) - 1):
-            yield self.letters[b]
-        yield self.letters[data[-1]] + self.end
+        if word.isascii() and word.isprintable():
+            letters = word  # printable ASCII stands for itself
+        else:
+            letters = [self.letters[b] for b in word.encode()]
+        yield from islice(letters, len(letters) - 1)
+        yield letters[-1] + self.end
 
     def stream(self, symbols: Iterable[str]) -> Iterator[str]:
         """The tokens of a sequence of symbols, each emitted as soon as it is certain."""
-        fit, known, longest = self.merges.fit, self.ids, self.longest
+        fit, known = self.merges.fit, self.ids
         before: str | None = None  # the last emitted token
         held: list[str] = []
         last: list[tuple[int, str]] = []  # for each held symbol: length and text of the token that ends there
+        n, most = 0, 4 * (self.ahead + self.longest)
         for symbol in symbols:
             held.append(symbol)
-            n, text, size = len(held), symbol, 1
+            n, text, size = n + 1, symbol, 1
             # Exactly one token can end here.
             while not (text in known and fit[last[n - size - 1][1] if n > size else before, text]):
                 size += 1
                 text = held[n - size] + text
             last.append((size, text))
-            if n >= 4 * (self.ahead + longest):
+            if n >= most:
                 done, ends = self._back(last, n), n
                 while done and ends > n - self.ahead:
                     ends -= done.pop()[0]
@@ -143,6 +146,7 @@ class WordEncoder:
                 if done:
                     before = done[-1][1]
                     del held[:ends], last[:ends]
+                    n -= ends
         yield from (t for _, t in self._back(last, len(held)))
 
     @staticmethod
@@ -155,18 +159,23 @@ class WordEncoder:
 
     def encode_stretch(self, stretch: str) -> list[int]:
         """Ids of a stretch of text without white space."""
+        if stretch.isascii() and stretch.isalpha():
+            return self.encode_word(stretch.lower())
         out: list[int] = []
         for part in self.specials.split(stretch) if self.specials else [stretch]:
             if part in self.special:
                 out.append(self.special[part])
             elif part:
                 # Lower-casing goes letter by letter: a sigma at the end of a word is like any other.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for word in self.words.findall(plain):
-                    out += self.word_ids[word] if len(word) < 100 else [
-                        self.ids[t] for t in self.stream(self.word_symbols(word))]
+                plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
+                for word in self.words.findall(plain.lower()):
+                    out += self.encode_word(word)
         return out
 
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of a lower-case word; those of short words are kept."""
+        return self.word_ids[word] if len(word) < 100 else [self.ids[t] for t in self.stream(self.word_symbols(word))]
+
     @staticmethod
     def stretches(text: str) -> list[str]:
         """``text`` cut at white space."""
