@@ -72,3 +72,29 @@ def test_time_text_and_labels(spark):
     row = df.select(millis_text(seconds_to_millis(F.col("ts"))).alias("t")).first()
     assert row["t"] == "2025-03-10 00:00:00"
     assert labelled(df, "main").columns == ["label", "ts"]
+
+
+def test_round_robin_counts_differ_by_at_most_one(spark):
+    from pyspark.sql import functions as F
+
+    from tidepool.plans.outputs import rebalance
+
+    dealt = rebalance(spark.range(0, 1003, 1, 16), 8).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [r["count"] for r in dealt]
+    assert (sum(sizes), len(sizes)) == (1003, 8)
+    assert max(sizes) - min(sizes) <= 1
+
+
+def test_integers_with_a_trailing_line_break_are_not_accepted(spark):
+    from tidepool.functions.parsing import with_stock_fields, with_trade_fields
+
+    lines = spark.createDataFrame([("1,a,100\r",), ("1,a,100",)], "value string")
+    assert [r.vol for r in with_stock_fields(lines).collect()] == [None, 100]
+    trades = spark.createDataFrame([('{"symbol":"A","volume":"12\\n"}',), ('{"symbol":"A","volume":"12"}',)], "value string")
+    assert [r.volume for r in with_trade_fields(trades).collect()] == [None, 12]
+
+
+def test_null_numeric_keys_are_one_key(spark):
+    from tidepool.operators.udfs import key_of
+
+    assert key_of({"a": float("nan"), "b": 1}, ["a", "b"]) == (None, 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # White space trimmed around comma-separated fields: space, tab, LF, CR, FF, VT.
 WHITESPACE = " \t\n\r\f\u000b"
-SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
 
 
 def trim_ws(col: Column) -> Column:
@@ -102,7 +102,7 @@ def with_trade_fields(df: DataFrame, value: str = "value") -> DataFrame:
                 _st=F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.symbol", "variant")),
                 _vt=F.schema_of_variant(F.try_variant_get(F.col("_doc"), "$.volume", "variant")),
                 _sym=F.try_variant_get(F.col("_doc"), "$.symbol", "string"))
-    number_ok = ~F.col("_vt").isin("STRING", "VOID") & F.col("_raw").rlike(r"^-?[0-9]+$")
+    number_ok = ~F.col("_vt").isin("STRING", "VOID") & F.col("_raw").rlike(r"^-?[0-9]+\z")
     string_ok = (F.col("_vt") == "STRING") & F.col("_raw").rlike(SIGNED_DIGITS)
     df = _stage(df, _vol=F.when(number_ok | string_ok, F.col("_raw").try_cast("bigint")))
     df = _stage(df, ok=F.coalesce(F.col("_obj") & (F.col("_st") == "STRING") & F.col("_vol").isNotNull(),

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tidepool.operators.udfs import key_of
+
 
 class Timers:
     """Event-time timers of the current key."""
@@ -70,7 +72,7 @@ def keyed_process(df: DataFrame, keys: Sequence[str], order: Sequence[str], time
         for pdf in batches:
             out: list[tuple] = []
             for rec in pdf.to_dict("records"):
-                k = tuple(rec[c] for c in keys)
+                k = key_of(rec, keys)
                 if not started or k != current:
                     if started:
                         for when in timers.due(None):

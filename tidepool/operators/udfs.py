@@ -45,6 +45,11 @@ class Accumulator:
         raise NotImplementedError
 
 
+def key_of(record: dict, columns: list[str]) -> tuple:
+    """A record's key. A null number reaches pandas as NaN, which equals nothing; here it is None again."""
+    return tuple(None if (v := record[c]) != v or v is pd.NaT else v for c in columns)
+
+
 def _keyof(row: tuple, n: int) -> tuple:
     return tuple(None if (isinstance(v, float) and pd.isna(v)) else v for v in row[:n])
 
@@ -139,7 +144,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: C
             records = pdf.to_dict("records")
             out = []
             for rec in records:
-                k = tuple(rec[c] for c in part)
+                k = key_of(rec, part)
                 if k != current:
                     current, acc = k, zero()
                 acc = step(acc, rec)
@@ -164,7 +169,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: C
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                k = tuple(rec[c] for c in keys)
+                k = key_of(rec, keys)
                 if k != current:
                     current, state = k, zero()
                 rows.append([*k, rec[CHUNK], state])

@@ -42,7 +42,7 @@ def jump_alerts(readings: DataFrame, threshold: int = 10,
                 rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Readings whose level differs from the sensor's previous one by more than ``threshold``."""
     return (jump_levels(readings, threshold, rows_per_chunk)
-            .filter(F.abs(F.col("vc") - F.col("prev_vc")) > threshold)
+            .filter(F.abs(F.col("vc").cast("long") - F.col("prev_vc")) > threshold)
             .select("seq", "sensor_id", "vc", "prev_vc", "arrival"))
 
 

@@ -29,12 +29,14 @@ class LandedTopicReader(DataSourceReader):
 
     def partitions(self):
         import pyarrow.parquet as pq
+        from pyarrow.dataset import dataset
 
-        meta = pq.ParquetFile(self.path).metadata
         parts, offset = [], 0
-        for i in range(meta.num_row_groups):
-            parts.append(RowGroupPartition(self.path, i, offset))
-            offset += meta.row_group(i).num_rows
+        for path in dataset(self.path, format="parquet").files:  # a table is one file or a folder of them
+            meta = pq.ParquetFile(path).metadata
+            for i in range(meta.num_row_groups):
+                parts.append(RowGroupPartition(path, i, offset))
+                offset += meta.row_group(i).num_rows
         return parts
 
     def read(self, partition: RowGroupPartition) -> Iterator:

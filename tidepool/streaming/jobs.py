@@ -35,7 +35,7 @@ class StopRun(Exception):
 
 
 def run_available(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
-                  timeout_seconds: int = 600, max_batches: int | None = None,
+                  timeout_seconds: int | None = None, max_batches: int | None = None,
                   output_mode: str = "append", state_partitions: int | None = None) -> int:
     """Process what is available now, then stop; returns the batches this run committed.
 
@@ -43,6 +43,9 @@ def run_available(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame,
     that batch fails before its output is written, exactly like a job that
     dies midway, and a later call with the same checkpoint replays it.
 
+    The run takes as long as it needs. With ``timeout_seconds`` it fails when
+    that passes, so a partial result never looks whole.
+
     ``state_partitions`` (default: the cluster's parallelism) sets how many
     partitions hold the query's state. It is fixed when the query first
     starts and kept in the checkpoint, so a resumed run keeps it.
@@ -65,7 +68,10 @@ def run_available(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame,
     finally:
         spark.conf.set(key, before)
     try:
-        q.awaitTermination(timeout_seconds)
+        if timeout_seconds is None:
+            q.awaitTermination()
+        elif not q.awaitTermination(timeout_seconds):
+            raise TimeoutError(f"not done after {timeout_seconds} s; {len(seen)} batches are committed")
     except Exception as err:
         if "StopRun" not in str(err):
             raise
