@@ -101,12 +101,12 @@ class WordEncoder:
         self.longest, self.ahead = max(length.values()), lookahead(pairs, length)
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.word_ids = Bounded(lambda word: [self.ids[t] for t in self.stream(self.word_symbols(word))], 1 << 20)
-        #: Decimal ids by stretch of text without white space, joined by spaces.
-        self.written = Bounded(lambda stretch: " ".join(map(str, self.encode_stretch(stretch))), 1 << 19)
-
-        #: The same as little-endian 32-bit numbers.
-        self.packed = Bounded(lambda stretch: array("I", self.encode_stretch(stretch)).tobytes(), 1 << 20)
+        #: Ids as little-endian 32-bit numbers, which take the least memory: of words, and of stretches of text
+        #: without white space.
+        self.word_ids = Bounded(self._word_ids, 1 << 20)
+        self.packed = Bounded(self.encode_stretch, 1 << 19)
+        #: Decimal ids of stretches, joined by spaces.
+        self.written = Bounded(lambda stretch: " ".join(map(str, array("I", self.encode_stretch(stretch)))), 1 << 19)
 
     def symbols(self, token: str) -> list[str]:
         out = list(token.removesuffix(self.end))
@@ -157,14 +157,14 @@ class WordEncoder:
             end -= last[end - 1][0]
         return out[::-1]
 
-    def encode_stretch(self, stretch: str) -> list[int]:
+    def encode_stretch(self, stretch: str) -> bytes:
         """Ids of a stretch of text without white space."""
         if stretch.isascii() and stretch.isalpha():
             return self.encode_word(stretch.lower())
-        out: list[int] = []
+        out = b""
         for part in self.specials.split(stretch) if self.specials else [stretch]:
             if part in self.special:
-                out.append(self.special[part])
+                out += self.special[part].to_bytes(4, "little")
             elif part:
                 # Lower-casing goes letter by letter: a sigma at the end of a word is like any other.
                 plain = part if part.isascii() else unicodedata.normalize("NFC", part).replace("Σ", "σ")
@@ -172,9 +172,12 @@ class WordEncoder:
                     out += self.encode_word(word)
         return out
 
-    def encode_word(self, word: str) -> list[int]:
+    def _word_ids(self, word: str) -> bytes:
+        return array("I", [self.ids[t] for t in self.stream(self.word_symbols(word))]).tobytes()
+
+    def encode_word(self, word: str) -> bytes:
         """Ids of a lower-case word; those of short words are kept."""
-        return self.word_ids[word] if len(word) < 100 else [self.ids[t] for t in self.stream(self.word_symbols(word))]
+        return self.word_ids[word] if len(word) < 100 else self._word_ids(word)
 
     @staticmethod
     def stretches(text: str) -> list[str]:
