@@ -108,6 +108,11 @@ class WordEncoder:
         #: Decimal ids of stretches, joined by spaces.
         self.written = Bounded(lambda stretch: " ".join(map(str, array("I", self.encode_stretch(stretch)))), 1 << 19)
 
+    def forget(self) -> None:
+        """Free the kept words: a worker process outlives its task, and later stages need the memory."""
+        for kept in self.word_ids, self.packed, self.written, self.merges.fit:
+            kept.clear()
+
     def symbols(self, token: str) -> list[str]:
         out = list(token.removesuffix(self.end))
         if token.endswith(self.end):

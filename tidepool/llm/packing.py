@@ -153,6 +153,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
                 packer.add(doc_id, encoder.encode_packed(text) + end)
             if packer.rows:
                 yield packed()
+        encoder.forget()
         packer.finish()
         if packer.rows:
             yield packed()
