@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tidepool.session import work_dir
 
+ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table below ``folder``."""
@@ -29,7 +31,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Two columns, ``doc_id`` and ``text``; a null text becomes empty. Other columns, however named, go."""
+    """Two columns, ``doc_id`` and ``text``; a null text becomes empty. Other columns, however named, go.
+
+    Unless the session sets another size, rows then reach Python in batches of
+    8 MB: each task holds a batch several times, in the JVM and in Python.
+    """
+    if docs.sparkSession.conf.get(ARROW_BYTES, None) is None:
+        docs.sparkSession.conf.set(ARROW_BYTES, "8m")
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
