@@ -76,6 +76,20 @@ def test_near_copies_match_all_pairs(spark, size):
     assert {r.doc_id: tuple(r[1:]) for r in rows} == brute_components(texts, size, 80)
 
 
+def test_near_copies_within_a_crowd_of_similar_texts_are_found(spark):
+    # Made-up words: all texts share a template and many buckets, but few are near copies of another.
+    r = random.Random(6)
+
+    def edited(words):
+        at = r.sample(range(0, 200, 5), 5)
+        return [f"x{r.random()}" if i in at else w for i, w in enumerate(words)]
+
+    crowd = [edited([f"w{i}" for i in range(200)]) for _ in range(400)]
+    texts = [(i, " ".join(words)) for i, words in enumerate([*crowd, *map(edited, crowd[200:204])])]
+    component = {x.doc_id: x.component_id for x in near_dedup.group_near_copies(frame(spark, texts), words=4).collect()}
+    assert [component[400 + i] for i in range(4)] == [component[200 + i] for i in range(4)]
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert exact_dedup.group_copies(none).count() == 0

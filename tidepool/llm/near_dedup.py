@@ -1,4 +1,4 @@
-"""Near duplicates by one-permutation MinHash, banded buckets and star-shaped candidate links.
+"""Near duplicates by one-permutation MinHash, banded buckets, star-shaped links and a join on rare shingles.
 
 1. Each text becomes a set of word-shingle hashes. One pass over the set
    fills ``BINS`` minima: the hash range is cut into bins and each keeps its
@@ -9,15 +9,13 @@
 3. In each bucket every member is paired with one centre only, so a bucket of
    n members gives n - 1 pairs. Pairs are confirmed on full shingle sets, and
    confirmed links are joined into components.
-4. Buckets that still hold several components get another, random centre, in
-   turns, until a turn finds no link, or has to compare over
-   ``PAIRS_PER_LINK`` pairs for each one.
+4. Members of buckets that still hold several components are joined on their
+   rarest shingles: two sets that are similar enough share one of those. Every
+   such pair from two components is confirmed on full sets too, so no link
+   depends on which members were centres.
 
 With 32 bands of 4 minima a pair at similarity 0.8 shares a bucket with
-probability over 0.9999999. Similar texts that never meet as member and
-centre, and that no chain of other links connects, can stay apart. Against a
-comparison of all pairs that happened to about one text in a hundred within a
-group of hundreds of loosely similar texts, and to none elsewhere.
+probability over 0.9999999.
 """
 
 from __future__ import annotations
@@ -35,7 +33,7 @@ from tidepool.llm.links import components
 from tidepool.llm.words import hash_windows, hash_words, mix
 
 BINS, ROWS = 128, 4
-PAIRS_PER_LINK = 1000
+SLOTS = 1 << 20  # counters for how common shingles are; several shingles may share one
 
 
 def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -112,6 +110,71 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
 
 
+def _slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle of each slot: only an order of rarity, so shared slots do no harm."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for x in batch.column("shingles"):
+                np.add.at(counts, np.frombuffer(x.as_buffer(), np.uint64) % np.uint64(SLOTS), 1)
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(held, pa.int32()), "n": pa.array(counts[held], pa.int64())})
+
+    out = np.zeros(SLOTS, np.int64)
+    total = sets.select("shingles").coalesce(256).mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n"))
+    slots, n = total.toArrow().columns
+    out[slots.to_numpy()] = n.to_numpy()
+    return out
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """For each set the rarest shingles, of which any two similar sets share one: member, component, n, place, shingle.
+
+    All sets are put in the same order, rarest first. Two sets that share
+    ``percent`` % of their union share as much of the larger set, so the first
+    shingle they share stands before the last ``percent`` % of either.
+    """
+    sent = sets.sparkSession.sparkContext.broadcast(_slot_counts(sets))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tables.small_batches(batches, "shingles", 1 << 20):
+            firsts, sizes = [], []
+            for x in batch.column("shingles"):
+                hashes = np.frombuffer(x.as_buffer(), np.uint64)
+                order = np.lexsort((hashes, sent.value[hashes % np.uint64(SLOTS)]))
+                firsts.append(hashes[order[:len(hashes) * (100 - percent) // 100 + 1]])
+                sizes.append(len(hashes))
+            lengths = [len(x) for x in firsts]
+            rows = np.repeat(np.arange(len(firsts)), lengths)
+            yield pa.RecordBatch.from_pydict({
+                "member": batch.column("doc_id").take(pa.array(rows)),
+                "component": batch.column("component").take(pa.array(rows)),
+                "n": pa.array(np.repeat(sizes, lengths), pa.int64()),
+                "place": pa.array(np.concatenate([np.arange(n) for n in lengths]), pa.int64()),
+                "shingle": pa.array(np.concatenate(firsts).view(np.int64))})
+
+    return sets.mapInArrow(rarest, "member long, component long, n long, place long, shingle long")
+
+
+def _pairs_apart(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) from two components that can be similar enough, by their rarest shingles and sizes.
+
+    Of the members that share a shingle, those outside the largest component
+    are paired with the others, so a large component costs no pairs of its own.
+    """
+    rare = tables.saved(_rarest(tables.saved(sets, "apart"), percent), "rarest")
+    held = rare.groupBy("shingle", "component").agg(F.count("*").alias("held"))
+    mixed = held.groupBy("shingle").agg(F.max_by("component", F.struct("held", "component")).alias("largest"),
+                                        F.count("*").alias("parts")).filter("parts > 1")
+    rare = tables.saved(rare.join(mixed.drop("parts"), "shingle"), "mixed")
+    y = rare.select("shingle", F.struct("member", "component", "n", "place").alias("y"))
+    both = rare.filter("component <> largest").join(y, "shingle").filter(
+        "component <> y.component and (y.component = largest or y.member < member)")
+    most = F.least(F.col("n") - F.col("place"), F.col("y.n") - F.col("y.place"))  # shingles that both can hold
+    return both.filter((100 + percent) * most >= percent * (F.col("n") + F.col("y.n"))).select(
+        F.greatest("member", "y.member").alias("a"), F.least("member", "y.member").alias("b")).distinct()
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                       percent: int = 80) -> DataFrame:
     """One row per row of ``docs``, with the component of near copies it belongs to.
@@ -143,27 +206,15 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     pairs = buckets.filter("member <> centre").select(F.col("member").alias("a"), F.col("centre").alias("b"))
     groups = tables.saved(components(_confirmed(pairs.distinct(), sets, percent)), "groups")
-    turn = 0
-    while True:
-        turn += 1
-        placed = buckets.join(groups, buckets["member"] == groups["node"], "left").select(
-            "key", "member", F.coalesce("component", "member").alias("component"))
-        centres = placed.groupBy("key").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct(F.xxhash64("member", "key", F.lit(turn)).alias("order"), F.col("member").alias("other"),
-                           F.col("component").alias("into"))).alias("centre")).filter("low <> high")
-        # Buckets with one component are done.
-        buckets = tables.saved(placed.join(centres.select("key", "centre.other", "centre.into"), "key"), "buckets")
-        pairs = tables.saved(buckets.filter("component <> into").select(
-            F.greatest("member", "other").alias("a"), F.least("member", "other").alias("b")).distinct(), "pairs")
-        links = tables.saved(_confirmed(pairs, sets, percent), "links")
-        found = links.count()
-        if found:
-            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups = tables.saved(components(known.unionByName(links)), "groups")
-        if found * PAIRS_PER_LINK <= pairs.count():
-            break
-        buckets = buckets.select("key", "member")
+    # Buckets with one component are done.
+    placed = buckets.join(groups, buckets["member"] == groups["node"], "left").select(
+        "key", "member", F.coalesce("component", "member").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
+        "low <> high")
+    apart = placed.join(mixed, "key", "left_semi").select(F.col("member").alias("doc_id"), "component").distinct()
+    pairs = tables.saved(_pairs_apart(sets.join(apart, "doc_id"), percent), "pairs")
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = tables.saved(components(known.unionByName(_confirmed(pairs, sets, percent))), "groups")
 
     own = (classes.join(groups, classes["member"] == groups["node"], "left").filter("copies > 1 or node is not null")
            .select("content", F.coalesce("component", "member").alias("component")))
