@@ -106,6 +106,18 @@ def test_quality_counts_match_plain_python_and_unusual_texts_fail(spark):
     assert quality_rules.judge(docs.limit(0)).count() == 0
 
 
+def test_poor_and_rare_sources_do_not_raise_their_own_limit(spark):
+    # Made-up words; the symbols between them stand for poor texts.
+    r = random.Random(7)
+    plain = lambda: " ".join(f"w{r.random()}" for _ in range(30))
+    poor = lambda: plain().replace(" ", " # ")
+    texts = [(plain(), "good") for _ in range(300)] + [(plain(), "mixed") for _ in range(70)]
+    texts += [(poor(), "mixed") for _ in range(50)] + [(poor(), "rare") for _ in range(3)]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {x.doc_id for x in quality_rules.judge(docs).collect() if x.kept} == set(range(370))
+
+
 def test_quality_model_separates_held_out_texts(spark):
     r = random.Random(4)
     words = [f"{a}{b}{c}" for a in "thern" for b in "aeiou" for c in "lmnst"]

@@ -3,6 +3,8 @@
 Every text gets counts (words, symbols, repeated lines, repeated runs of
 words, capitals). Per language and source, mergeable quantile sketches of
 each measure give its usual range there; a text outside that range fails.
+The language and the whole corpus bound that range, so a source that is mostly
+poor does not pass by its own standard.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from tidepool.llm.words import SPACES, hash_windows, hash_words, mix, text_bytes
 
 WINDOW = 5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
+LEAST_TEXTS = 100  # a source or language with fewer has no range of its own
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_letters", "n_marks")
 
@@ -85,10 +88,29 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          | {c: pa.array(n, pa.int64()) for c, n in zip(COUNTS, counts, strict=True)})
 
 
-def _unusual(measure: str, least: float) -> Column:
-    """Whether a value is further above the middle than six times the usual spread, and than ``least``."""
-    middle, upper = F.col(f"{measure}_range")[0], F.col(f"{measure}_range")[1]
-    return F.coalesce(F.col(measure) > middle + F.greatest(6 * (upper - middle), F.lit(least)), F.lit(False))
+def _limits(rows: DataFrame) -> DataFrame:
+    """The highest usual value of each measure per language and source: of_lang, of_source, limits (an array).
+
+    It lies above the middle value by six times the usual spread, or by the
+    measure's least distance, and never above that of the language or corpus.
+    """
+    quantiles = F.array(F.lit(0.5), F.lit(0.75))
+    levels = rows.rollup("lang", "source").agg(
+        F.grouping_id().alias("level"), F.count("*").alias("n"),
+        F.array(*[F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(m), quantiles) for m in MEASURES]).alias("q"))
+    least = F.array(*[F.lit(least) for _, least in MEASURES.values()])
+    levels = tables.saved(levels.select("lang", "source", "level", "n", F.zip_with(
+        "q", least, lambda q, d: q[0] + F.greatest(6 * (q[1] - q[0]), d)).alias("own")), "levels")
+
+    def within(wider: str) -> Column:
+        bounded = F.zip_with("own", wider, lambda x, y: F.least(x, y))
+        return F.when(F.col("n") >= LEAST_TEXTS, bounded).otherwise(F.col(wider))
+
+    corpus = levels.filter("level = 3").select(F.col("own").alias("of_all"))
+    langs = levels.filter("level = 1").crossJoin(F.broadcast(corpus)).select(
+        F.col("lang").alias("of_lang"), within("of_all").alias("of_language"))
+    groups = levels.filter("level = 0").join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
+    return groups.select("of_lang", F.col("source").alias("of_source"), within("of_language").alias("limits"))
 
 
 def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -97,8 +119,10 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words lie in a
     run of five that occurs twice or more. ``kept`` is false if that holds or a
-    measure is unusual for the text's language and source. Nulls count as a
-    language or source of their own, a null text as empty. The sketches of a
+    measure is unusual for the text's language and source, for its language or
+    for the corpus; a source or language with under LEAST_TEXTS texts has no
+    range of its own. Nulls count as a language or source of their own, a null
+    text as empty. The sketches of a
     group are built in parts and merged, so a source of any size costs no task
     more than its share; they leave out texts that already failed.
     """
@@ -109,15 +133,12 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     counts = tables.saved(texts.mapInArrow(_count, f"{kinds}, {', '.join(f'{c} long' for c in COUNTS)}"), "counts")
     failed = F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
     rows = counts.withColumns({"base_failed": failed} | {m: F.expr(sql) for m, (sql, _) in MEASURES.items()})
-    quantiles = F.array(F.lit(0.5), F.lit(0.75))
-    ranges = tables.saved(rows.filter("not base_failed").groupBy("lang", "source").agg(*[
-        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(m), quantiles).alias(f"{m}_range")
-        for m in MEASURES]).withColumnsRenamed({"lang": "of_lang", "source": "of_source"}), "ranges")
-    placed = rows.join(ranges, F.col("lang").eqNullSafe(F.col("of_lang"))
+    limits = tables.saved(_limits(rows.filter("not base_failed")), "limits")
+    placed = rows.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
                        & F.col("source").eqNullSafe(F.col("of_source")), "left")
     unusual = F.lit(False)
-    for measure, (_, least) in MEASURES.items():
-        unusual |= _unusual(measure, least)
+    for i, measure in enumerate(MEASURES):
+        unusual |= F.coalesce(F.col(measure) > F.col("limits")[i], F.lit(False))
     return placed.select("doc_id", *COUNTS, "base_failed", (~(F.col("base_failed") | unusual)).alias("kept"))
 
 
