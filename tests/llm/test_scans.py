@@ -59,7 +59,8 @@ def test_personal_data_matches_plain_patterns(spark):
 
 
 @pytest.mark.parametrize(("text", "kinds"), [
-    ("iban DE89 3704 0044 0532 0130 00", {"iban"}), ("iban DE88 3704 0044 0532 0130 00", set()),
+    ("iban DE89 3704 0044 0532 0130 00", {"iban"}), ("DE89370400440532013000 Bitte zahlen", {"iban"}),
+    ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", {"iban"}), ("DE89 3704 0044 0532 0130 00 2025", {"iban"}), ("iban DE88 3704 0044 0532 0130 00", set()),
     ("call 415 555 1234", {"local_phone"}), ("take 415 555 1234", set())])
 def test_checksums_and_context_decide(spark, text, kinds):
     row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
