@@ -78,6 +78,12 @@ def build(df: DataFrame, value: str, repeated: bool = False, bits_per_row: int =
     return out
 
 
+def holds(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether a filter may hold each of ``values`` (64-bit, unsigned)."""
+    at, mask = _places(values, len(bits))
+    return (bits[at] & mask) == mask
+
+
 def may_hold(df: DataFrame, bits: np.ndarray, value: Column) -> Column:
     """Whether a filter may hold ``value``: never false for a value it was built from; false for null."""
     sent = df.sparkSession.sparkContext.broadcast(bits.tobytes())
@@ -85,8 +91,7 @@ def may_hold(df: DataFrame, bits: np.ndarray, value: Column) -> Column:
     @F.pandas_udf("boolean")
     def test(values: pd.Series) -> pd.Series:
         held = np.frombuffer(sent.value, np.uint64)
-        at, mask = _places(values.fillna(0).to_numpy(np.int64).view(np.uint64), len(held))
-        return pd.Series((held[at] & mask) == mask) & values.notna()
+        return pd.Series(holds(held, values.fillna(0).to_numpy(np.int64).view(np.uint64))) & values.notna()
 
     return test(value)
 
