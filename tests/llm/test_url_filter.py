@@ -66,6 +66,7 @@ def test_model_knows_addresses_like_those_that_rules_block(spark):
         host = f"w{r.randrange(400)}.{('bad' if bad else 'good') if known else 'new'}.org"
         tail = f"{r.randrange(10**12)}?a=1&b={r.randrange(10**6)}&c=3" if bad else f"{r.choice(['news', 'tea'])}/page"
         urls.append((i, f"http://{host}/{tail}", "", 1))
-    rows = url_filter.judge(spark.createDataFrame(urls, KINDS), (Rule("bad.org", "/", True), Rule("good.org", "/", False)))
+    rules = (Rule("bad.org", "/", True), Rule("good.org", "/", False))
+    rows = url_filter.judge(spark.createDataFrame(urls, KINDS), rules)
     held_out = [(x.verdict == "block") == (x.page_id % 2 == 0) for x in rows.collect() if x.rule is None]
     assert len(held_out) == 400 and sum(held_out) >= 0.98 * len(held_out)

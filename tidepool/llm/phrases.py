@@ -178,10 +178,10 @@ def count_phrases(runs: DataFrame, length: int, bits: int, least: int, parts: in
                                        for slots, filled, remainders, counts in rows)
         some = n >= least
         first, rest = restore(quotient[some], remainder[some], bits, more)
-        words = [first] + [(rest >> np.uint64(bits * k)) & np.uint64((1 << bits) - 1) for k in reversed(range(length - 1))]
-        flat = pa.array(np.stack(words, axis=1).ravel().astype(np.int64))
-        return pa.table({"words": pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, length), pa.int32()), flat),
-                         "a": pa.array(n[some].astype(np.int64))})
+        later = [(rest >> np.uint64(bits * k)) & np.uint64((1 << bits) - 1) for k in reversed(range(length - 1))]
+        flat = np.stack([first, *later], axis=1).ravel().astype(np.int64)
+        starts = pa.array(np.arange(0, len(flat) + 1, length), pa.int32())
+        return pa.table({"words": pa.ListArray.from_arrays(starts, flat), "a": pa.array(n[some].astype(np.int64))})
 
     return (runs.mapInArrow(filters, "part long, slots binary, filled binary, remainders binary, counts binary")
             .groupBy("part").applyInArrow(total, "words array<long>, a long"))
@@ -237,7 +237,8 @@ def collocations(docs: DataFrame, most_words: int = 3, least: int = 10, covered_
     bits, parts = int(highest or 1).bit_length(), -(-(total or 0) // HELD) or 1
 
     numbers = coded.join(words, ["lang", "word"]).selectExpr("block as of_block", "code", "number")
-    runs = tables.saved(_renumber(blocks.filter("run is not null").select("block", "run"), numbers, -(-bits // 8)), "runs")
+    coded_runs = blocks.filter("run is not null").select("block", "run")
+    runs = tables.saved(_renumber(coded_runs, numbers, -(-bits // 8)), "runs")
     counts, shorter = words.select(F.array("number").alias("words"), "a"), None
     for length in range(2, most_words + 1):
         longer = tables.saved(count_phrases(runs, length, bits, least, parts, shorter), "phrases")
