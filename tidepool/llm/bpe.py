@@ -104,15 +104,9 @@ class WordEncoder:
         #: Ids as little-endian 32-bit numbers, which take the least memory: of words, and of stretches of text
         #: without white space.
         self.word_ids = Bounded(self._word_ids, 1 << 20)
-        self.packed = Bounded(self.encode_stretch, 1 << 19)
         #: Decimal ids of stretches, joined by spaces.
         self.written = Bounded(lambda stretch: " ".join(map(str, array("I", self.encode_stretch(stretch)))), 1 << 19)
 
-    def forget(self) -> None:
-        """Free the kept words: a worker process outlives its task, and later stages need the memory."""
-        for kept in self.word_ids, self.packed, self.written, self.merges.fit:
-            kept.clear()
-
     def symbols(self, token: str) -> list[str]:
         out = list(token.removesuffix(self.end))
         if token.endswith(self.end):
@@ -193,10 +187,6 @@ class WordEncoder:
         """The ids of a text in decimal, joined by spaces."""
         return " ".join(filter(None, map(self.written.__getitem__, self.stretches(text))))
 
-    def encode_packed(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit numbers."""
-        return b"".join(map(self.packed.__getitem__, self.stretches(text)))
-
 
 class Decoder:
     """Text of token ids, as a stream: bytes go in, characters come out once complete.

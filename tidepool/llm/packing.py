@@ -14,14 +14,16 @@ import zlib
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.llm import tables
-from tidepool.llm.bpe import VOCABULARY, loaded, sent_file, vocabulary_path
+from tidepool.llm.bpe import VOCABULARY, sent_file, vocabulary_path
+from tidepool.llm.word_table import WordTable
 
 END_OF_TEXT = 2
 WINDOWS = (512, 1024, 2048, 4096)
@@ -120,6 +122,12 @@ class Packer:
         self.sequence += 1
 
 
+@cache
+def loaded(name: str) -> WordTable:
+    """The table of a vocabulary file sent to the executors; made once per worker process."""
+    return WordTable(SparkFiles.get(name))
+
+
 def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document in a window.
 
@@ -135,7 +143,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
     end = END_OF_TEXT.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, _ = loaded(name)
+        table = loaded(name)
         packer = Packer(TaskContext.get().partitionId() << 33)
 
         def packed() -> pa.RecordBatch:
@@ -147,13 +155,13 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
             return pa.RecordBatch.from_pydict(out)
 
         doc_type = pa.int64()
-        for batch in tables.small_batches(batches):
+        for batch in tables.small_batches(batches, most_bytes=4 << 20):
             doc_type = batch.column("doc_id").type
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                packer.add(doc_id, encoder.encode_packed(text) + end)
+            ids, n = table.encode(batch.column("text"))
+            for doc_id, stop, size in zip(batch.column("doc_id").to_pylist(), n.cumsum(), n, strict=True):
+                packer.add(doc_id, ids[stop - size:stop].tobytes() + end)
             if packer.rows:
                 yield packed()
-        encoder.forget()
         packer.finish()
         if packer.rows:
             yield packed()
