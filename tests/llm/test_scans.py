@@ -119,6 +119,18 @@ def test_poor_and_rare_sources_do_not_raise_their_own_limit(spark):
     assert {x.doc_id for x in quality_rules.judge(docs).collect() if x.kept} == set(range(370))
 
 
+def test_sources_with_other_habits_get_other_limits(spark):
+    # Made-up words; one source uses symbols in every text, the other only in five.
+    r = random.Random(8)
+    plain = lambda: [f"w{r.random()}" for _ in range(40)]
+    marked = lambda: " ".join(w + "#" * (i % 2) for i, w in enumerate(plain()))
+    texts = [(marked(), "code") for _ in range(400)] + [(" ".join(plain()), "prose") for _ in range(600)]
+    texts += [(marked(), "prose") for _ in range(5)]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string")
+    assert {x.doc_id for x in quality_rules.judge(docs).collect() if not x.kept} == set(range(1000, 1005))
+
+
 def test_quality_model_separates_held_out_texts(spark):
     r = random.Random(4)
     words = [f"{a}{b}{c}" for a in "thern" for b in "aeiou" for c in "lmnst"]

@@ -224,11 +224,14 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                       component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                     percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, that stay when each group of near copies keeps one."""
-    groups = tables.saved(group_near_copies(docs, id_col, text_col, words, percent), "near-copies")
-    return bloom.without(docs, id_col, groups.filter("not kept").select("doc_id"))
+def drop_near_copies(docs: DataFrame, text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, that stay when each group of near copies keeps one, its first row.
+
+    Rows count one by one, whatever their ids.
+    """
+    docs, row = tables.numbered(docs)
+    groups = tables.saved(group_near_copies(docs, row, text_col, words, percent), "near-copies")
+    return bloom.without(docs, row, groups.filter("not kept").select("doc_id")).drop(row)
 
 
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every text gets counts (words, symbols, repeated lines, repeated runs of
 words, capitals). Per language and source, mergeable quantile sketches of
-each measure give its usual range there; a text outside that range fails.
-The language and the whole corpus bound that range, so a source that is mostly
-poor does not pass by its own standard.
+each measure give its usual range there; a text outside that range fails. The
+language and the whole corpus bound that range, so a source that is mostly
+poor does not pass by its own standard, and small sources follow them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,12 @@ from tidepool.llm.words import SPACES, hash_windows, hash_words, mix, text_bytes
 
 WINDOW = 5
 LEAST_WORDS, MOST_REPEATED_PERCENT = 10, 20
-LEAST_TEXTS = 100  # a source or language with fewer has no range of its own
+#: How far texts may lie above the middle one, in steps from there to the upper quartile.
+REACH = 10
+#: So many marks, or repeated lines, are never unusual in a text of middling length.
+FEW = 5
+#: A source or language counts as if it had so many more texts that are usual in the wider group.
+SHARED = 20
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_letters", "n_marks")
 
@@ -39,12 +44,12 @@ MARK = _table(b"!?;:")
 #: First bytes of UTF-8 characters other than white space.
 WORD_CHAR = np.array([b & 0xC0 != 0x80 and b not in SPACES for b in range(256)])
 
-#: Measures as SQL over the counts, and the least distance from the middle value that counts as unusual.
+#: What is counted, and what it is measured against.
 MEASURES = {
-    "symbols": ("n_symbols / greatest(n_words, 1)", 0.15),
-    "dup_lines": ("n_dup_lines / greatest(n_words, 1)", 0.15),
-    "capitals": ("n_capitals / greatest(n_letters, 40)", 0.25),
-    "marks": ("n_marks / greatest(n_words, 1)", 0.15),
+    "symbols": ("n_symbols", "n_words"),
+    "dup_lines": ("n_dup_lines", "n_words"),
+    "capitals": ("n_capitals", "n_letters"),
+    "marks": ("n_marks", "n_words"),
 }
 
 
@@ -91,23 +96,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _limits(rows: DataFrame) -> DataFrame:
     """The highest usual value of each measure per language and source: of_lang, of_source, limits (an array).
 
-    It lies above the middle value by six times the usual spread, or by the
-    measure's least distance, and never above that of the language or corpus.
+    All limits come from quantiles: the middle value, REACH times its distance
+    from the upper quartile, and what FEW marks make in a text of middling
+    length. A group's limits are averaged with those of its language, and a
+    language's with those of the corpus, by numbers of texts; they never lie
+    above these.
     """
-    quantiles = F.array(F.lit(0.5), F.lit(0.75))
-    levels = rows.rollup("lang", "source").agg(
-        F.grouping_id().alias("level"), F.count("*").alias("n"),
-        F.array(*[F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(m), quantiles) for m in MEASURES]).alias("q"))
-    least = F.array(*[F.lit(least) for _, least in MEASURES.values()])
-    levels = tables.saved(levels.select("lang", "source", "level", "n", F.zip_with(
-        "q", least, lambda q, d: q[0] + F.greatest(6 * (q[1] - q[0]), d)).alias("own")), "levels")
+    def quantile(value: str, at: float) -> Column:
+        return F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(F.expr(value)), F.lit(at))
+
+    own = [quantile(m, 0.5) + REACH * (quantile(m, 0.75) - quantile(m, 0.5))
+           + FEW / F.greatest(quantile(f"double({base})", 0.5), F.lit(1.0)) for m, (_, base) in MEASURES.items()]
+    levels = tables.saved(rows.rollup("lang", "source").agg(
+        F.grouping_id().alias("level"), F.count("*").alias("n"), F.array(*own).alias("own")), "levels")
 
     def within(wider: str) -> Column:
-        bounded = F.zip_with("own", wider, lambda x, y: F.least(x, y))
-        return F.when(F.col("n") >= LEAST_TEXTS, bounded).otherwise(F.col(wider))
+        return F.zip_with("own", wider, lambda x, y: (F.col("n") * F.least(x, y) + SHARED * y) / (F.col("n") + SHARED))
 
     corpus = levels.filter("level = 3").select(F.col("own").alias("of_all"))
-    langs = levels.filter("level = 1").crossJoin(F.broadcast(corpus)).select(
+    langs = levels.filter("level = 1").join(F.broadcast(corpus)).select(
         F.col("lang").alias("of_lang"), within("of_all").alias("of_language"))
     groups = levels.filter("level = 0").join(langs, F.col("lang").eqNullSafe(F.col("of_lang")))
     return groups.select("of_lang", F.col("source").alias("of_source"), within("of_language").alias("limits"))
@@ -119,10 +126,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
     ``base_failed``: fewer than 10 words, or over 20 % of the words lie in a
     run of five that occurs twice or more. ``kept`` is false if that holds or a
-    measure is unusual for the text's language and source, for its language or
-    for the corpus; a source or language with under LEAST_TEXTS texts has no
-    range of its own. Nulls count as a language or source of their own, a null
-    text as empty. The sketches of a
+    measure is unusual for the text's language and source. Nulls count as a
+    language or source of their own, a null text as empty. The sketches of a
     group are built in parts and merged, so a source of any size costs no task
     more than its share; they leave out texts that already failed.
     """
@@ -132,7 +137,8 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     kinds = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, lang string, source string"
     counts = tables.saved(texts.mapInArrow(_count, f"{kinds}, {', '.join(f'{c} long' for c in COUNTS)}"), "counts")
     failed = F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > {MOST_REPEATED_PERCENT} * n_words")
-    rows = counts.withColumns({"base_failed": failed} | {m: F.expr(sql) for m, (sql, _) in MEASURES.items()})
+    rows = counts.withColumns({"base_failed": failed} | {
+        m: F.expr(f"{count} / greatest({base}, 1)") for m, (count, base) in MEASURES.items()})
     limits = tables.saved(_limits(rows.filter("not base_failed")), "limits")
     placed = rows.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
                        & F.col("source").eqNullSafe(F.col("of_source")), "left")
@@ -142,10 +148,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     return placed.select("doc_id", *COUNTS, "base_failed", (~(F.col("base_failed") | unusual)).alias("kept"))
 
 
-def drop_poor(docs: DataFrame, id_col: str = "doc_id", **columns: str) -> DataFrame:
-    """The rows of ``docs``, columns unchanged, that the rules keep."""
-    verdicts = tables.saved(judge(docs, id_col, **columns), "verdicts")
-    return bloom.without(docs, id_col, verdicts.filter("not kept").select("doc_id"))
+def drop_poor(docs: DataFrame, **columns: str) -> DataFrame:
+    """The rows of ``docs``, columns unchanged, that the rules keep; each row is judged, whatever its id."""
+    docs, row = tables.numbered(docs)
+    verdicts = tables.saved(judge(docs, row, **columns), "verdicts")
+    return bloom.without(docs, row, verdicts.filter("not kept").select("doc_id")).drop(row)
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

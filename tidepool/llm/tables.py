@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.session import work_dir
@@ -30,15 +30,36 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Two columns, ``doc_id`` and ``text``; a null text becomes empty. Other columns, however named, go.
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` written out with a number for every row, and that column's name, which no other column has."""
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return saved(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, most_sent: int = 1000) -> DataFrame:
+    """``rows`` joined with their groups; ``groups`` has one row per ``key``, and how many rows it has in ``size``.
+
+    The largest groups, ``most_sent`` of them, are sent to all tasks, so their
+    rows stay where they are. Any other group has less than one in
+    ``most_sent`` of all rows.
+    """
+    groups = saved(groups, "groups")
+    large = F.broadcast(saved(groups.orderBy(F.desc(size), key).limit(most_sent), "large-groups"))
+    others = rows.join(large.select(key), key, "left_anti").join(groups, key)
+    return rows.join(large, key).unionByName(others)
+
+
+def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """``doc_id``, ``text`` and ``more``; a null text becomes empty. Other columns, however named, go.
 
     Unless the session sets another size, rows then reach Python in batches of
     8 MB: each task holds a batch several times, in the JVM and in Python.
     """
     if docs.sparkSession.conf.get(ARROW_BYTES, None) is None:
         docs.sparkSession.conf.set(ARROW_BYTES, "8m")
-    return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), *more)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text",
