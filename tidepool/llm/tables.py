@@ -55,16 +55,19 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> D
     """``doc_id``, ``text`` and ``more``; a null text becomes empty. Other columns, however named, go.
 
     Unless the session sets another size, rows then reach Python in batches of
-    8 MB: each task holds a batch several times, in the JVM and in Python.
+    4 MB: each task holds a batch several times, in the JVM and in Python.
     """
     if docs.sparkSession.conf.get(ARROW_BYTES, None) is None:
-        docs.sparkSession.conf.set(ARROW_BYTES, "8m")
+        docs.sparkSession.conf.set(ARROW_BYTES, "4m")
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"), *more)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text",
-                  most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that ``column`` holds about ``most_bytes`` at most, or a single longer value."""
+                  most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that ``column`` holds about ``most_bytes`` at most, or a single longer value.
+
+    In the end, freed memory goes back: a worker process outlives its task.
+    """
     for batch in batches:
         start = held = 0
         for i, n in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
@@ -74,3 +77,4 @@ def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text",
             held += n
         if start < batch.num_rows:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()
