@@ -3,11 +3,14 @@
 import os
 
 import pytest
+from helpers import at
 
 from tidepool.plans import lines
-from tidepool.sources.tables import SCHEMAS
-from tidepool.streaming.jobs import file_stream
-from tidepool.streaming.topics import stock_volume_stream, trade_totals_stream
+from tidepool.sources.tables import SCHEMAS, read_table
+from tidepool.streaming.jobs import file_stream, run_available, watch
+from tidepool.streaming.sensors import SensorStates
+from tidepool.streaming.tables import KeyedTable
+from tidepool.streaming.topics import running_sum_stream, stock_volume_stream, trade_totals_stream
 from tidepool.testing import diff, spark_rows
 
 
@@ -38,20 +41,17 @@ def test_trade_stream_equals_batch(spark, tmp_path, which):
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 def test_replication_stream_equals_batch_and_replays(spark, tmp_path, which):
     from tidepool.plans import changes
-    from tidepool.streaming.changes import apply_batch, current_table, replicate_stream
+    from tidepool.streaming.changes import STATE_SCHEMA, apply_batch, current_table, replica, replicate_stream
 
     d = os.path.join(os.environ["TEST_DATA_DIR"], which)
     got = replicate_stream(spark, _glob(d, "profiles"), _glob(d, "binlog_entries"), str(tmp_path))
     want = spark_rows(changes.cdc_replicate_table(spark, d))
     first = spark_rows(got)
     assert first == want, diff(first, want)
-    # Replaying the last batch with its own events leaves the table unchanged.
-    events = spark.read.schema("id bigint, pos struct<p:bigint,i:int,s:int>, alive boolean, "
-                               "row struct<id:bigint,name:string,city:string,level:int>").json(
-        str(tmp_path / "changes" / "batch=0"))
-    apply_batch(events, 0, str(tmp_path / "target"), str(tmp_path / "changes-replay"))
-    again = spark_rows(current_table(spark, str(tmp_path / "target")))
-    assert again == want
+    # Replaying the batch with its own events leaves the table unchanged.
+    events = spark.read.schema(STATE_SCHEMA).json(str(tmp_path / "changes" / "batch=0"))
+    apply_batch(events, 0, replica(str(tmp_path)), str(tmp_path / "changes-replay"))
+    assert spark_rows(current_table(spark, replica(str(tmp_path)))) == want
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
@@ -148,3 +148,78 @@ def test_windowed_top_n_streams_equal_batch(spark, tmp_path, which):
         got = spark_rows(job.results(spark))
         want = spark_rows(batch_job(spark, d))
         assert got == want, diff(got, want)
+
+
+def land(spark, folder, name, *files):
+    """Write rows as files that arrive one after another; returns them as a stream, a file to a batch."""
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{folder}/part-{i}")
+    return file_stream(spark, f"{folder}/*", SCHEMAS[name], max_files_per_trigger=1)
+
+
+def test_copies_in_later_files_count_once_and_late_messages_count(spark, tmp_path):
+    trade = lambda offset, seconds, n: (offset, at(seconds), f'{{"symbol": "A", "volume": {n}}}')
+    stream = land(spark, str(tmp_path / "in"), "trade_messages", [trade(1, 0, 1), trade(2, 9000, 10)],
+                  [trade(2, 9000, 10), trade(3, 9001, 100)], [trade(4, 3600, 1000), trade(1, 0, 1)])
+    trade_totals_stream(stream, str(tmp_path / "job"), max_batches=1)
+    rows = trade_totals_stream(stream, str(tmp_path / "job")).collect()
+    assert sorted((r.offset, r.total_volume) for r in rows) == [(1, 1), (2, 11), (3, 111), (4, 1111)]
+
+
+def test_running_sums_count_a_reading_once_across_a_restart(spark, tmp_path):
+    row = lambda seq, sensor, vc: (seq, at(seq), sensor, vc, 0, 1)
+    stream = land(spark, str(tmp_path / "in"), "water_readings", [row(1, "a", 5), row(2, "a", 7), row(3, None, None)],
+                  [row(2, "a", 7), row(4, "a", None), row(5, None, 3)], [row(6, "a", 1), row(2, "a", 7)])
+    assert running_sum_stream(stream, str(tmp_path / "job"), max_batches=1).count() == 3
+    rows = running_sum_stream(stream, str(tmp_path / "job")).collect()
+    assert sorted((r.seq, r.vc_sum) for r in rows) == [(1, 5), (2, 12), (3, None), (4, 12), (5, 3), (6, 13)]
+
+
+@pytest.mark.parametrize("n_files", [2, 5])
+def test_sensor_states_do_not_depend_on_the_split_into_batches(spark, tmp_path, n_files):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = sorted(read_table(spark, d, "water_readings").filter("sensor_id is null or hash(sensor_id) % 9 = 0").collect(),
+                  key=lambda r: (r.arrival, r.seq))
+    size = -(-len(rows) // n_files)
+    files = [rows[i:i + size] for i in range(0, len(rows), size)]
+    files[-1] = files[-1] + files[0][:20]  # delivered again
+    whole, parts = SensorStates(str(tmp_path / "whole")), SensorStates(str(tmp_path / "parts"))
+    run_available(land(spark, str(tmp_path / "a"), "water_readings", rows), str(tmp_path / "ck-a"), whole.handle)
+    stream = land(spark, str(tmp_path / "b"), "water_readings", *files)
+    assert run_available(stream, str(tmp_path / "ck-b"), parts.handle, max_batches=1) == 1
+    assert run_available(stream, str(tmp_path / "ck-b"), parts.handle) == n_files - 1
+    want = spark_rows(whole.table(spark))
+    got = spark_rows(parts.table(spark))
+    assert len(want) > 3 and got == want, diff(got, want)
+
+
+def test_a_change_rewrites_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "id bigint, n bigint", ["id"], buckets=8)
+    newest = lambda old, new: old.join(new, "id", "left_anti").unionByName(new)
+    table.update(spark.range(100).selectExpr("id", "id as n"), 0, newest)
+    for _ in range(2):  # a replay changes nothing
+        table.update(spark.sql("select 7L as id, -1L as n"), 1, newest)
+        assert sorted(table.written_by(spark).values()) == [0] * 7 + [1]
+        assert {r.id: r.n for r in table.read(spark).collect()} == {i: -1 if i == 7 else i for i in range(100)}
+    table.update(spark.sql("select 7L as id, 0L as n"), 2, lambda old, new: old.join(new, "id", "left_anti"))
+    assert table.read(spark).count() == 99 and table.read(spark, before=2).count() == 100
+
+
+def test_watch_takes_files_that_arrive_while_it_runs(spark, tmp_path):
+    folder, seen = tmp_path / "in", []
+    folder.mkdir()
+
+    def arrive(name, text):
+        (tmp_path / name).write_text(text)
+        (tmp_path / name).rename(folder / name)
+
+    lines = file_stream(spark, str(folder), "value string", fmt="text")
+    take = lambda batch, _: seen.extend(r.value for r in batch.collect())
+    arrive("1", "a\n\n")
+    for later in ("2", "3"):
+        query = watch(lines, str(tmp_path / "checkpoint"), take, poll_seconds=0.1)
+        query.processAllAvailable()
+        arrive(later, f"{later}\n")
+        query.processAllAvailable()
+        query.stop()
+    assert sorted(seen) == ["", "2", "3", "a"]

@@ -1,15 +1,12 @@
 """Streamed replication of a table from its snapshot and change log.
 
 Snapshot rows and change rows arrive as one stream of keyed events, each
-with its position in the log (the snapshot comes before every change).
-Every micro-batch is merged into the target by primary key: for each key
-the event with the highest position wins, and deletes stay as tombstones,
-so an older event arriving in a later batch can never revive or overwrite
-a newer state. Each batch writes a new version of the target named by its
-batch id, computed from the newest earlier version; replaying a batch
-rewrites the same version from the same input and leaves the target as it
-was. The batch's change rows also go to a second sink, and one line per
-batch is printed as a log.
+with its position in the log (the snapshot comes before every change). Each
+micro-batch is merged into the target by primary key: for each key the event
+with the highest position wins, and deletes stay as tombstones, so an older
+event in a later batch, or a copy, can never revive or overwrite a newer
+state. Only the buckets of changed keys are rewritten. The same changes also
+go to a second sink, and one line per batch is printed as a log.
 """
 
 from __future__ import annotations
@@ -18,68 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.plans.changes import ROW_TYPE, profile_events, row_changes
-from tidepool.sinks.files import exists
 from tidepool.sources.tables import SCHEMAS
 from tidepool.streaming.jobs import file_stream, run_available
+from tidepool.streaming.tables import KeyedTable
 
 STATE_SCHEMA = f"id bigint, pos struct<p:bigint,i:int,s:int>, alive boolean, row {ROW_TYPE}"
 
 
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    if not exists(spark, target):
-        return []
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(fs_path):
-        name = st.getPath().getName()
-        if name.startswith("version=") and exists(spark, f"{target}/{name}/_SUCCESS"):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+def replica(base: str, buckets: int = 64) -> KeyedTable:
+    """The target table below ``base``, with tombstones."""
+    return KeyedTable(f"{base}/target", STATE_SCHEMA, ["id"], buckets)
 
 
-def read_state(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of the target (with tombstones), older than ``before`` if given."""
-    versions = [v for v in _versions(spark, target) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{target}/version={versions[-1]}")
-
-
-def merge_events(state: DataFrame | None, events: DataFrame) -> DataFrame:
+def merge_events(state: DataFrame, events: DataFrame) -> DataFrame:
     """Per key, the state or event with the highest position."""
-    latest = events.groupBy("id").agg(F.max_by(F.struct("pos", "alive", "row"), "pos").alias("e")).select(
-        "id", "e.pos", "e.alive", "e.row")
-    if state is None:
-        return latest
-    both = state.unionByName(latest)
-    return both.groupBy("id").agg(F.max_by(F.struct("pos", "alive", "row"), "pos").alias("e")).select(
-        "id", "e.pos", "e.alive", "e.row")
+    both = state.unionByName(events.select(*state.columns))
+    return both.groupBy("id").agg(F.max_by(F.struct("pos", "alive", "row"), "pos").alias("e")).select("id", "e.*")
 
 
-def apply_batch(events: DataFrame, batch_id: int, target: str, changes_sink: str) -> None:
-    """Merge one micro-batch of events into the target; idempotent for a replayed batch id."""
-    spark = events.sparkSession
-    merged = merge_events(read_state(spark, target, before=batch_id), events)
-    merged.write.mode("overwrite").parquet(f"{target}/version={batch_id}")
-    events.write.mode("overwrite").json(f"{changes_sink}/batch={batch_id}")
-    counts = events.agg(F.count_if("alive").alias("upserts"), F.count_if(~F.col("alive")).alias("deletes")).first()
+def apply_batch(events: DataFrame, batch_id: int, target: KeyedTable, changes_sink: str) -> None:
+    """Merge one micro-batch of events into the target; a replayed batch leaves it as it is."""
+    once = events.dropDuplicates(["pos", "id"])
+    once.write.mode("overwrite").json(f"{changes_sink}/batch={batch_id}")
+    written = events.sparkSession.read.schema(STATE_SCHEMA).json(f"{changes_sink}/batch={batch_id}")
+    target.update(written, batch_id, merge_events)
+    counts = written.agg(F.count_if("alive").alias("upserts"), F.count_if(~F.col("alive")).alias("deletes")).first()
     print(f"replication batch {batch_id}: {counts['upserts']} upserts, {counts['deletes']} deletes")
 
 
-def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The replicated table: live rows of the newest version."""
-    state = read_state(spark, target)
-    return state.filter(F.col("alive")).select("row.*")
+def current_table(spark: SparkSession, target: KeyedTable) -> DataFrame:
+    """The replicated table: its live rows."""
+    return target.read(spark).filter("alive").select("row.*")
 
 
 def replicate_stream(spark: SparkSession, snapshot_glob: str, log_glob: str, base: str,
                      table: str = r"shop\.profiles") -> DataFrame:
     """Replicate a table by streaming its snapshot and its change log; returns the target table."""
     snapshot = file_stream(spark, snapshot_glob, SCHEMAS["profiles"])
-    log = file_stream(spark, log_glob, SCHEMAS["binlog_entries"])
-    unique_log = log.withWatermark("exec_time", "1 hour").dropDuplicates(["log_pos", "exec_time"])
-    events = profile_events(snapshot, row_changes(unique_log, table))
-    target, sink = f"{base}/target", f"{base}/changes"
-    run_available(events, f"{base}/checkpoint", lambda b, i: apply_batch(b, i, target, sink))
+    events = profile_events(snapshot, row_changes(file_stream(spark, log_glob, SCHEMAS["binlog_entries"]), table))
+    target = replica(base)
+    run_available(events, f"{base}/checkpoint", lambda b, i: apply_batch(b, i, target, f"{base}/changes"))
     return current_table(spark, target)

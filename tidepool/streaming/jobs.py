@@ -10,13 +10,12 @@ least once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.sinks.files import write_text_batch
 
@@ -80,6 +79,16 @@ def run_available(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame,
     return len(seen)
 
 
+def watch(df: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None],
+          poll_seconds: float = 1.0) -> StreamingQuery:
+    """Start a query that looks for new input every ``poll_seconds`` until it is stopped; returns it.
+
+    Started again with the same checkpoint, it goes on after the last finished batch.
+    """
+    return (df.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=f"{poll_seconds} seconds").start())
+
+
 # ---- topic relay ------------------------------------------------------------------------------
 
 def relay_batch(target: str, id_col: str, value_col: str) -> Callable[[DataFrame, int], None]:
@@ -98,35 +107,7 @@ def read_relayed(spark: SparkSession, target: str) -> DataFrame:
             .dropDuplicates(["record_id"]))
 
 
-# ---- running sum with checkpointed keyed state ------------------------------------------------
-
-RUNNING_SUM_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("sensor_id", T.StringType()),
-                                T.StructField("vc_sum", T.LongType())])
-RUNNING_SUM_STATE = T.StructType([T.StructField("total", T.LongType())])
-
-
-def _running_sum(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).drop_duplicates("seq").sort_values(["arrival", "seq"])
-    total = state.get[0] if state.exists else None
-    sums = []
-    for v in pdf["vc"]:
-        if not pd.isna(v):
-            total = int(v) if total is None else total + int(v)
-        sums.append(total)
-    state.update((total,))
-    yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "sensor_id": key[0],
-                        "vc_sum": pd.array(sums, dtype="Int64")})
-
-
-def running_sum_stream(readings: DataFrame) -> DataFrame:
-    """Per-reading running sum of vc per sensor, with the sum kept as keyed state.
-
-    Within a micro-batch a sensor's rows are ordered by (arrival, seq);
-    micro-batches follow the order in which their files arrive.
-    """
-    return readings.groupBy("sensor_id").applyInPandasWithState(
-        _running_sum, RUNNING_SUM_OUT, RUNNING_SUM_STATE, "append", GroupStateTimeout.NoTimeout)
-
+# ---- sinks ------------------------------------------------------------------------------------
 
 def batch_folder_sink(target: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """Each micro-batch into ``target/batch=<id>``; a replayed batch overwrites its own folder."""

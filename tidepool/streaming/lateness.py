@@ -15,7 +15,8 @@ micro-batches, so this job classifies lines itself, in ``foreachBatch``:
   than that go to the side output. At the end of a bounded input, ``flush``
   fires the windows that never fired.
 
-Every output and state version is written under the batch id, and each
+A copy of a line counts once, however much later it is delivered (see
+``streaming.tables.Ledger``). Every output and state version is written under the batch id, and each
 batch reads only versions of earlier batches, so a replayed batch after a
 restart reproduces exactly what it wrote before.
 """
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import valid_rows, with_sensor_fields
 from tidepool.operators.scan import Running, ordered_scan
-from tidepool.sinks.files import exists
 from tidepool.streaming.jobs import run_available
+from tidepool.streaming.tables import Ledger, latest_batch
 
 KEYS = ["id", "window_start", "window_end"]
 STATE = ("id string, window_start timestamp, window_end timestamp, n0 bigint, s0 bigint, nl bigint, sl bigint, "
@@ -37,28 +38,12 @@ FIRINGS = "id string, window_start timestamp, window_end timestamp, firing int,
 LATE = "offset bigint, id string, vc int, ts bigint, window_end timestamp, watermark timestamp"
 
 
-def latest_batch(spark: SparkSession, folder: str, before: int) -> str | None:
-    """The newest complete ``batch=<id>`` folder below ``folder`` with an id under ``before``."""
-    if not exists(spark, folder):
-        return None
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and exists(spark, f"{folder}/{name}/_SUCCESS"):
-            b = int(name.split("=", 1)[1])
-            if b < before:
-                ids.append(b)
-    return f"{folder}/batch={max(ids)}" if ids else None
-
-
 class LateWindows:
     """The job's folders and parameters: windows of ``size`` s, ``delay`` s disorder, ``lateness`` s."""
 
     def __init__(self, base: str, size: int = 10, delay: int = 3, lateness: int = 2):
         self.base, self.size, self.delay, self.lateness = base, size, delay, lateness
+        self.ledger = Ledger(f"{base}/lines", "offset")
 
     def _high_water(self, spark: SparkSession, batch_id: int):
         path = latest_batch(spark, f"{self.base}/high_water", batch_id)
@@ -71,7 +56,7 @@ class LateWindows:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         size, delay, late_s = self.size, self.delay, self.lateness
-        parsed = with_sensor_fields(batch.dropDuplicates(["offset"]))
+        parsed = self.ledger.take(with_sensor_fields(batch), batch_id)
         parsed.filter(~F.col("ok")).select("offset", "arrival", "value").write.mode("overwrite").parquet(
             f"{self.base}/quarantine/batch={batch_id}")
         lines = valid_rows(parsed).select("offset", "arrival", "id", "vc", "ts")
@@ -79,14 +64,13 @@ class LateWindows:
         scanned = ordered_scan(lines, [], ["arrival", "offset"], [Running("_m", "max", F.col("ts"), inclusive=False)])
         m = F.greatest(F.col("_m"), F.lit(carry).cast("bigint")) if carry is not None else F.col("_m")
         start = F.floor(F.col("ts") / size).cast("long") * size
-        rows = scanned.select("offset", "arrival", "id", "vc", "ts", m.alias("m"), start.alias("s")).select(
+        classified = scanned.select("offset", "arrival", "id", "vc", "ts", m.alias("m"), start.alias("s")).select(
             "*", F.timestamp_seconds("s").alias("window_start"), F.timestamp_seconds(F.col("s") + size).alias("window_end"),
             F.when(F.col("m") - delay >= F.col("s") + size + late_s, "dropped")
-             .when(F.col("m") - delay >= F.col("s") + size, "accepted").otherwise("on_time").alias("cls")).persist()
-        try:
-            self._write_batch(spark, rows, batch_id, carry)
-        finally:
-            rows.unpersist()
+             .when(F.col("m") - delay >= F.col("s") + size, "accepted").otherwise("on_time").alias("cls"))
+        path = f"{self.base}/classified/batch={batch_id}"
+        classified.write.mode("overwrite").parquet(path)
+        self._write_batch(spark, spark.read.schema(classified.schema).parquet(path), batch_id, carry)
 
     def _write_batch(self, spark: SparkSession, rows: DataFrame, batch_id: int, carry) -> None:
         size, delay, late_s = self.size, self.delay, self.lateness

@@ -1,94 +1,62 @@
-"""Streaming forms of the topic jobs: parse, quarantine, aggregate, keep running state.
+"""Streaming forms of the text topics: parse, quarantine, aggregate, keep running totals.
 
-Each job is two streaming queries over one source: valid rows feed the
-result, rows that do not parse go unchanged to a quarantine folder. Results
-are written per micro-batch into folders named by batch id; an updated
-window or key is written again in a later batch, and readers take the
-latest version, so replays and updates both resolve to one row.
+Each micro-batch is parsed once. Records that do not parse go unchanged to a
+quarantine folder; the others feed the result. A record that is delivered
+again counts once, however late the copy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from tidepool.functions.parsing import valid_rows, with_stock_fields, with_trade_fields
-from tidepool.streaming.jobs import batch_folder_sink, run_available
-
-
-def quarantine(parsed: DataFrame, checkpoint: str, folder: str) -> int:
-    """Write the rows whose ``ok`` is false, unchanged, to ``folder``."""
-    bad = parsed.filter(~F.col("ok")).select("offset", "arrival", "value")
-    return run_available(bad, checkpoint, batch_folder_sink(folder))
-
-
-def latest_versions(spark: SparkSession, folder: str, schema: str, keys: list[str]) -> DataFrame:
-    """Rows written per batch, keeping for each key the row of the highest batch id."""
-    df = spark.read.schema(schema + ", batch bigint").parquet(folder)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch")
 
+from tidepool.functions.parsing import with_stock_fields, with_trade_fields
+from tidepool.streaming.jobs import run_available
+from tidepool.streaming.tables import Ledger
+from tidepool.streaming.totals import RunningTotals
 
-STOCK_SCHEMA = ("stock_code string, window_start timestamp, window_end timestamp, stock_name string, "
-                "vol bigint, n_lines bigint")
+STOCK_PARTS = ("stock_code string, window_start timestamp, window_end timestamp, "
+               "latest struct<arrival:timestamp,offset:bigint,stock_name:string>, vol bigint, n_lines bigint")
 
 
 def stock_volume_stream(lines: DataFrame, base: str, size: str = "5 seconds",
                         max_batches: int | None = None) -> DataFrame:
-    """Stock volume per code and arrival window from a stream of raw lines; returns the result.
+    """Stock volume per code and arrival window from a stream of raw lines; returns the result so far.
 
-    Copies of a line share offset and arrival, so de-duplication is bounded
-    by a watermark on arrival. The aggregation runs in update mode, so a
-    window's row is rewritten whenever a later batch adds to it.
+    Each micro-batch writes what it adds to its windows, and reading the
+    result adds these parts up, so a window may grow at any later time.
+    ``max_batches`` stops the run midway; calling again resumes it.
     """
-    spark = lines.sparkSession
-    # ``max_batches`` stops the run midway (see ``run_available``); calling again resumes it.
-    parsed = with_stock_fields(lines.withWatermark("arrival", "1 minute").dropDuplicates(["offset", "arrival"]))
-    quarantine(parsed, f"{base}/checkpoint-quarantine", f"{base}/quarantine")
-    valid = valid_rows(parsed)
-    agg = (valid.groupBy("stock_code", F.window("arrival", size).alias("w"))
-           .agg(F.max_by("stock_name", F.struct("arrival", "offset")).alias("stock_name"),
-                F.sum("vol").alias("vol"), F.count(F.lit(1)).alias("n_lines"))
-           .select("stock_code", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "stock_name", "vol", "n_lines"))
-    run_available(agg, f"{base}/checkpoint", batch_folder_sink(f"{base}/out"), output_mode="update",
-                  max_batches=max_batches)
-    return latest_versions(spark, f"{base}/out", STOCK_SCHEMA, ["stock_code", "window_start"])
-
-
-TRADE_OUT = T.StructType([T.StructField("offset", T.LongType()), T.StructField("symbol", T.StringType()),
-                          T.StructField("volume", T.LongType()), T.StructField("total_volume", T.LongType())])
-TRADE_STATE = T.StructType([T.StructField("total", T.LongType())])
-
-
-def _running_total(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["arrival", "offset"])
-    total = state.get[0] if state.exists else 0
-    totals = []
-    for v in pdf["volume"]:
-        total += int(v)
-        totals.append(total)
-    state.update((total,))
-    yield pd.DataFrame({"offset": pdf["offset"].astype("int64"), "symbol": key[0],
-                        "volume": pdf["volume"].astype("int64"), "total_volume": totals})
+    ledger = Ledger(f"{base}/lines", "offset")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = ledger.take(with_stock_fields(batch), batch_id)
+        parsed.filter("not ok").select("offset", "arrival", "value").write.mode("overwrite").parquet(
+            f"{base}/quarantine/batch={batch_id}")
+        parts = parsed.filter("ok").groupBy("stock_code", F.window("arrival", size).alias("w")).agg(
+            F.max(F.struct("arrival", "offset", "stock_name")).alias("latest"), F.sum("vol").alias("vol"),
+            F.count("*").alias("n_lines"))
+        parts.select("stock_code", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "latest",
+                     "vol", "n_lines").write.mode("overwrite").parquet(f"{base}/parts/batch={batch_id}")
+
+    run_available(lines, f"{base}/checkpoint", handle, max_batches=max_batches)
+    return (lines.sparkSession.read.schema(STOCK_PARTS).parquet(f"{base}/parts/batch=*")
+            .groupBy("stock_code", "window_start", "window_end")
+            .agg(F.max("latest").alias("latest"), F.sum("vol").alias("vol"), F.sum("n_lines").alias("n_lines"))
+            .select("stock_code", "window_start", "window_end", F.col("latest.stock_name").alias("stock_name"), "vol",
+                    "n_lines"))
 
 
 def trade_totals_stream(messages: DataFrame, base: str, max_batches: int | None = None) -> DataFrame:
-    """Running total volume per symbol from a stream of JSON messages, from the earliest offset.
-
-    The total per symbol is keyed state in the checkpoint; within a batch a
-    symbol's messages are folded in (arrival, offset) order.
-    """
-    spark = messages.sparkSession
-    parsed = with_trade_fields(messages.withWatermark("arrival", "1 minute").dropDuplicates(["offset", "arrival"]))
-    quarantine(parsed, f"{base}/checkpoint-quarantine", f"{base}/quarantine")
-    valid = valid_rows(parsed).select("offset", "arrival", "symbol", "volume")
-    totals = valid.groupBy("symbol").applyInPandasWithState(
-        _running_total, TRADE_OUT, TRADE_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_available(totals, f"{base}/checkpoint", batch_folder_sink(f"{base}/out"), max_batches=max_batches)
-    return spark.read.schema(TRADE_OUT).parquet(f"{base}/out/batch=*")
+    """Running total volume per symbol from a stream of JSON messages, from the earliest offset."""
+    job = RunningTotals(base, "offset", "symbol", "volume", "total_volume", with_trade_fields)
+    run_available(messages, f"{base}/checkpoint", job.handle, max_batches=max_batches)
+    return messages.sparkSession.read.schema(
+        "offset bigint, symbol string, volume bigint, total_volume bigint").parquet(f"{base}/out/batch=*")
+
+
+def running_sum_stream(readings: DataFrame, base: str, max_batches: int | None = None) -> DataFrame:
+    """Per reading the sum of its sensor's levels so far: seq, sensor_id and vc_sum."""
+    job = RunningTotals(base, "seq", "sensor_id", "vc", "vc_sum")
+    run_available(readings, f"{base}/checkpoint", job.handle, max_batches=max_batches)
+    return readings.sparkSession.read.schema("seq bigint, sensor_id string, vc_sum bigint").parquet(f"{base}/out/batch=*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidepool.operators.scan import Running, ordered_scan
 from tidepool.operators.watermark import event_windows
 from tidepool.streaming.jobs import run_available
-from tidepool.streaming.lateness import latest_batch
+from tidepool.streaming.tables import Ledger, latest_batch
 
 
 class WindowTopN:
@@ -33,6 +33,7 @@ class WindowTopN:
         self.base, self.key, self.key_type, self.n = base, key, key_type, n
         self.size, self.slide, self.delay = size, slide, delay
         self.by_first_seen, self.required = by_first_seen, required
+        self.ledger = Ledger(f"{base}/readings", "seq")
         self.state_schema = (f"window_start bigint, {key} {key_type}, n bigint, "
                              "first struct<arrival:timestamp,seq:bigint>")
 
@@ -49,10 +50,7 @@ class WindowTopN:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch
-        for c in self.required:
-            rows = rows.filter(F.col(c).isNotNull())
-        rows = rows.dropDuplicates(["seq"])
+        rows = self.ledger.take(batch, batch_id).dropna(subset=list(self.required))
         path = latest_batch(spark, f"{self.base}/high_water", batch_id)
         carry = spark.read.parquet(path).first()["m"] if path else None
         scanned = ordered_scan(rows, [], ["arrival", "seq"], [Running("_m", "max", F.col("ts"), inclusive=False)])
@@ -65,20 +63,20 @@ class WindowTopN:
         prev_path = latest_batch(spark, f"{self.base}/state", batch_id)
         prev = (spark.read.schema(self.state_schema).parquet(prev_path) if prev_path
                 else spark.createDataFrame([], self.state_schema))
-        merged = (prev.unionByName(fresh).groupBy("window_start", self.key)
-                  .agg(F.sum("n").alias("n"), F.min("first").alias("first"))).persist()
-        try:
-            high = rows.agg(F.max("ts").alias("m")).first()["m"]
-            known = [x for x in (high, carry) if x is not None]
-            high = max(known) if known else None
-            spark.createDataFrame([(high,)], "m bigint").write.mode("overwrite").parquet(
-                f"{self.base}/high_water/batch={batch_id}")
-            closed = (F.lit(high - self.delay) >= F.col("window_start") + self.size) if high is not None \
-                else F.lit(False)
-            self._rank(merged.filter(closed)).write.mode("overwrite").parquet(f"{self.base}/out/batch={batch_id}")
-            merged.filter(~closed).write.mode("overwrite").parquet(f"{self.base}/state/batch={batch_id}")
-        finally:
-            merged.unpersist()
+        merged = prev.unionByName(fresh).groupBy("window_start", self.key).agg(
+            F.sum("n").alias("n"), F.min("first").alias("first"))
+        high = rows.agg(F.max("ts").alias("m")).first()["m"]
+        known = [x for x in (high, carry) if x is not None]
+        high = max(known) if known else None
+        spark.createDataFrame([(high,)], "m bigint").write.mode("overwrite").parquet(
+            f"{self.base}/high_water/batch={batch_id}")
+        closed = (F.lit(high - self.delay) >= F.col("window_start") + self.size) if high is not None else F.lit(False)
+        path = f"{self.base}/counted/batch={batch_id}"
+        merged.withColumn("closed", closed).write.mode("overwrite").parquet(path)
+        counts = spark.read.schema(f"{self.state_schema}, closed boolean").parquet(path)
+        self._rank(counts.filter("closed").drop("closed")).write.mode("overwrite").parquet(
+            f"{self.base}/out/batch={batch_id}")
+        counts.filter("not closed").drop("closed").write.mode("overwrite").parquet(f"{self.base}/state/batch={batch_id}")
 
     def flush(self, spark: SparkSession) -> None:
         """End of a bounded input: rank every window still open."""
