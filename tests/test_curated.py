@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tidepool.plans import changes, curated
+from tidepool.plans import changes, curated, lines
 from tidepool.sources.tables import from_rows, read_table
 from tidepool.testing import spark_rows
 
@@ -20,6 +20,8 @@ def test_feed_health_counts_every_message(spark, which):
         assert sum(r["n"] + r["n_copies"] for r in own) == read_table(spark, folder, feed).count()
         assert all(b - a == dt.timedelta(hours=1) for a, b in zip(hours, hours[1:], strict=False))
         assert len(hours) * 3 == len(rows)
+    rejected = lines.ingest_sensor_lines(spark, folder).filter("not ok").count()
+    assert sum(r["n_invalid"] for r in rows if r["feed"] == "sensor_lines") == rejected > 0
 
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])

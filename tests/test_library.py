@@ -98,3 +98,25 @@ def test_null_numeric_keys_are_one_key(spark):
     from tidepool.operators.udfs import key_of
 
     assert key_of({"a": float("nan"), "b": 1}, ["a", "b"]) == (None, 1)
+
+
+def test_random_spread_is_even_and_the_same_each_time(spark):
+    from tidepool.plans.outputs import rebalance
+
+    spread = lambda: {r.id: r.part for r in rebalance(spark.range(0, 4000, 1, 3), 8, "random").select(
+        "id", F.spark_partition_id().alias("part")).collect()}
+    parts = spread()
+    assert len(parts) == 4000 and parts == spread()
+    assert all(400 < list(parts.values()).count(i) < 600 for i in range(8))
+
+
+def test_text_lines_lie_in_the_hour_in_which_they_are_written(spark, tmp_path):
+    from tidepool.sinks.files import write_hourly_text
+
+    lines = spark.range(0, 6, 1, 2).select(F.concat(F.lit("é "), "id").alias("value"))
+    hour = F.when(F.col("value") < "é 2", "2025-03-10--23").otherwise("2025-03-11--00")
+    write_hourly_text(lines, str(tmp_path), "wc-", ".log", "7", hour)
+    found = {p.name: sorted("".join(f.read_text() for f in p.glob("wc-*.log")).splitlines()) for p in tmp_path.glob("2*")}
+    assert found == {"2025-03-10--23": ["é 0", "é 1"], "2025-03-11--00": ["é 2", "é 3", "é 4", "é 5"]}
+    write_hourly_text(lines, str(tmp_path / "now"), "wc-", ".log", "0")
+    assert len(spark.read.text(str(tmp_path / "now" / "2*--*")).collect()) == 6

@@ -18,7 +18,7 @@ parallel prefix scan:
    There are at most 200 000 slices before the burst cut, so the hot-key
    table, the burst table and the carry table are bounded by construction
    and safe to broadcast. Without a key (a watermark) the whole input is
-   cut this way once it has more than a million rows.
+   always cut this way, so no task gets all rows.
 2. Window functions run per (key, chunk), giving each row its value within
    its chunk. One shuffle on (key, chunk) feeds both this and the optional
    removal of repeated deliveries.
@@ -51,8 +51,6 @@ MAX_CHUNKS = 200_000
 # tasks by enough to pay for the carry between chunks.
 HOT_KEY_SHARES = 2
 HOT_KEY_MIN_ROWS = 1_000_000
-# Without a key, one task sorts this many rows in about a second: chunk only above it.
-GLOBAL_MIN_ROWS = 1_000_000
 # Chunks aim at a quarter of a per-core share, within these bounds.
 TASKS_PER_CORE = 4
 MIN_CHUNK_ROWS = 50_000
@@ -64,17 +62,19 @@ def chunk_plan(n: int, cores: int, keyed: bool, rows_per_chunk: int | None) -> t
 
     With ``rows_per_chunk`` given, both are that number. Otherwise keys are
     hot above ``max(HOT_KEY_MIN_ROWS, 2 * n / cores)`` rows and chunks hold
-    about ``n / (4 * cores)`` rows; a scan without a key is chunked once it
-    has more than ``GLOBAL_MIN_ROWS`` rows and more than one chunk's worth. Chunks never number more than
-    ``MAX_CHUNKS``.
+    about ``n / (4 * cores)`` rows. A scan without a key has at least two
+    chunks per core. Chunks never number more than ``MAX_CHUNKS``.
     """
     least = max(math.ceil(n / MAX_CHUNKS), 1)
     if rows_per_chunk is not None:
         size = max(int(rows_per_chunk), least)
         return size, size
     size = max(least, min(MAX_CHUNK_ROWS, max(MIN_CHUNK_ROWS, math.ceil(n / (TASKS_PER_CORE * cores)))))
-    hot = max(HOT_KEY_MIN_ROWS, math.ceil(HOT_KEY_SHARES * n / cores), size) if keyed else max(size, GLOBAL_MIN_ROWS)
-    return hot, size
+    if not keyed:
+        size = max(least, min(size, math.ceil(n / (2 * cores))))
+        return size, size
+    return max(HOT_KEY_MIN_ROWS, math.ceil(HOT_KEY_SHARES * n / cores), size), size
+
 
 CHUNK = "_chunk"
 _HOT = "_hot"

@@ -36,13 +36,12 @@ def stream_join_latest(spark: SparkSession, sf_dir: str,
     commands = _commands(spark, sf_dir).select("cmd_id", "issued", "sensor_id")
     u = latest_before(readings, commands, "sensor_id", "arrival", "issued", "seq", "cmd_id",
                       both_ways=True, dedup=True, rows_per_chunk=rows_per_chunk)
-    by_reading = (u.filter((F.col("_side") == 1) & F.col("_last_r").isNotNull())
-                  .select("sensor_id", F.col("_l.seq").alias("seq"), F.col("_last_r.cmd_id").alias("cmd_id"),
-                          F.lit("reading").alias("by")))
-    by_command = (u.filter((F.col("_side") == 0) & F.col("_last_l").isNotNull())
-                  .select("sensor_id", F.col("_last_l.seq").alias("seq"), F.col("_r.cmd_id").alias("cmd_id"),
-                          F.lit("command").alias("by")))
-    return by_reading.unionByName(by_command)
+    reading = F.col("_side") == 1
+    paired = F.when(reading, F.col("_last_r").isNotNull()).otherwise(F.col("_last_l").isNotNull())
+    return u.filter(paired).select(
+        "sensor_id", F.when(reading, F.col("_l.seq")).otherwise(F.col("_last_l.seq")).alias("seq"),
+        F.when(reading, F.col("_last_r.cmd_id")).otherwise(F.col("_r.cmd_id")).alias("cmd_id"),
+        F.when(reading, "reading").otherwise("command").alias("by"))
 
 
 def join_broadcast_rules(spark: SparkSession, sf_dir: str,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,28 +17,15 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
         "offset", "ok", "id", "vc", "ts", "raw")
 
 
-def write_ingested(parsed: DataFrame, readings_path: str, quarantine_path: str) -> None:
-    """Parsed readings to one table, lines that do not parse (unchanged) to a quarantine table."""
-    parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.filter(F.col("ok")).select("offset", "id", "vc", "ts").write.mode("overwrite").parquet(readings_path)
-        parsed.filter(~F.col("ok")).select("offset", "raw").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-
-
 def ingest_sensor_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sensor lines parsed into a readings table and a quarantine table; both read back as one result."""
+    """Sensor lines parsed once into two tables: readings under ``ok=true``, and lines to look at under ``ok=false``.
+
+    Both keep the raw line. They are read back as one result.
+    """
     work = work_dir(spark, "ingest")
-    write_ingested(parse_sensor_lines(read_unique(spark, sf_dir, "sensor_lines")), f"{work}/readings",
-                   f"{work}/quarantine")
-    good = spark.read.schema("offset bigint, id string, vc int, ts bigint").parquet(f"{work}/readings")
-    bad = spark.read.schema("offset bigint, raw string").parquet(f"{work}/quarantine")
-    raw = read_unique(spark, sf_dir, "sensor_lines").select("offset", F.col("value").alias("raw"))
-    parsed = good.join(raw, "offset").select("offset", F.lit(True).alias("ok"), "id", "vc", "ts", "raw")
-    rejected = bad.select("offset", F.lit(False).alias("ok"), F.lit(None).cast("string").alias("id"),
-                          F.lit(None).cast("int").alias("vc"), F.lit(None).cast("bigint").alias("ts"), "raw")
-    return parsed.unionByName(rejected)
+    parsed = parse_sensor_lines(read_unique(spark, sf_dir, "sensor_lines"))
+    parsed.write.mode("overwrite").partitionBy("ok").parquet(work)
+    return spark.read.schema(parsed.schema).parquet(work).select("offset", "ok", "id", "vc", "ts", "raw")
 
 
 def parsed_stocks(spark: SparkSession, sf_dir: str) -> DataFrame:

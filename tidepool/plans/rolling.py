@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidepool.operators.scan import DEFAULT_ROWS_PER_CHUNK, Running, ordered_scan
-from tidepool.operators.udfs import keyed_fold
 from tidepool.sources.tables import read_table
 
 ORDER = ["arrival", "seq"]
@@ -286,32 +284,25 @@ FROM k a JOIN k b ON a.sensor_id IS NOT DISTINCT FROM b.sensor_id AND b.rn BETWE
 WHERE a.rn % 2 = 0 GROUP BY a.sensor_id, a.rn"""
 
 
-# ---- running top-k through a mergeable keyed fold -----------------------------------------------
-
-def _top_k_step(k: int):
-    def step(acc, rec):
-        return sorted([*acc, int(rec["vc"])], reverse=True)[:k]
-    return step
-
-
-def _top_k_merge(k: int):
-    def merge(a, b):
-        return sorted([*list(a), *list(b)], reverse=True)[:k]
-    return merge
-
+# ---- running top-k as chained running maxima ----------------------------------------------------
 
 def topk_running(spark: SparkSession, sf_dir: str, k: int = 3,
                  rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """After each reading, the sensor's ``k`` largest levels so far, descending, repeats kept.
 
-    A per-sensor fold with a k-element list as state. Merging two such lists
-    is associative, so hot sensors fold in chunks in parallel and each chunk
-    starts from the merged lists of the chunks before it.
+    The largest level is a running maximum. A new level either takes that
+    place or not; the smaller of the two is displaced, and the running maximum
+    of displaced levels is the second largest, and so on. So each place is one
+    more scan over the same partitions, and hot sensors stay split.
     """
-    r = _levels(spark, sf_dir).dropDuplicates(["seq"]).select("seq", "arrival", "sensor_id", "vc")
-    out = keyed_fold(r, KEY, ORDER, list, _top_k_step(k), T.ArrayType(T.IntegerType()),
-                     merge=_top_k_merge(k), rows_per_chunk=rows_per_chunk, acc_name="top3")
-    return out.select("seq", "sensor_id", "top3")
+    rows = _levels(spark, sf_dir).dropDuplicates(["seq"]).select("seq", "arrival", "sensor_id", F.col("vc").alias("_x"))
+    places = [f"_place{i}" for i in range(k)]
+    for place in places:
+        rows = ordered_scan(rows, KEY, ORDER, [Running("_before", "max", F.col("_x"), inclusive=False)],
+                            rows_per_chunk=rows_per_chunk, keep_chunks=place != places[-1])
+        displaced = F.when(F.col("_before").isNotNull(), F.least("_before", "_x"))
+        rows = rows.withColumns({place: F.greatest("_before", "_x"), "_x": displaced}).drop("_before")
+    return rows.select("seq", "sensor_id", F.array_compact(F.array(*places)).alias("top3"))
 
 
 TOPK_RUNNING_SQL = _LEVELS + """, k AS (SELECT *, list(vc) OVER (PARTITION BY sensor_id ORDER BY arrival, seq

@@ -8,7 +8,7 @@ works on local disks and on cluster storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -52,6 +52,26 @@ def write_text_batch(df: DataFrame, folder: str, prefix: str, suffix: str, tag:
     rename_parts(spark, folder, prefix, suffix, tag)
 
 
+def hour_now() -> Column:
+    """The hour in which a row is written, as ``yyyy-MM-dd--HH``: the clock is read for each row."""
+    return F.expr("date_format(timestamp_millis(bigint(reflect('java.lang.System', 'currentTimeMillis'))), "
+                  "'yyyy-MM-dd--HH')")
+
+
+def write_hourly_text(df: DataFrame, folder: str, prefix: str, suffix: str, tag: str, hour: Column | None = None) -> None:
+    """Write a one-column DataFrame as UTF-8 text lines, each into the folder of the hour in which it is written."""
+    spark, batch = df.sparkSession, f"{folder}/_{tag}"
+    df.withColumn("hour", hour_now() if hour is None else hour).write.mode("overwrite").partitionBy("hour").text(batch)
+    fs, p, jvm = _fs(spark, batch)
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("hour="):
+            target = f"{folder}/{name.removeprefix('hour=')}"
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
+            for file in rename_parts(spark, f"{batch}/{name}", prefix, suffix, tag):
+                fs.rename(jvm.org.apache.hadoop.fs.Path(file), jvm.org.apache.hadoop.fs.Path(target))
+
+
 def write_topic(df: DataFrame, path: str, key: str, value: str, partitions: int = 8,
                 record_id: str | None = None, bootstrap: str | None = None, topic: str | None = None) -> None:
     """Publish ``(key, value)`` messages.
