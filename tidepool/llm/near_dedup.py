@@ -79,13 +79,23 @@ def _describe(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return describe
 
 
-def _full_sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _full_sets(texts: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
+    """(doc_id, shingles) for the texts whose ids a Bloom filter may hold.
+
+    The filter is asked where the sets are made: a test of its own would keep
+    a second Python process busy in every task.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast(wanted.tobytes())
+
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.frombuffer(sent.value, np.uint64)
         for batch in tables.small_batches(batches):
-            sets = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).view(np.uint64)
+            some = batch.filter(pa.array(bloom.holds(held, ids)))
+            sets = [s.tobytes() for s in shingle_sets(some.column("text"), size)]
+            yield pa.RecordBatch.from_pydict({"doc_id": some.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
 
-    return full_sets
+    return texts.mapInArrow(full_sets, "doc_id long, shingles binary")
 
 
 def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -200,9 +210,8 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     buckets = tables.saved(members.join(crowded, "key").select("key", "member", "centre"), "buckets")
 
     candidates = buckets.select("member").distinct()
-    wanted = bloom.may_hold(texts, bloom.build(candidates, "member"), texts["doc_id"])
-    sets = tables.saved(texts.filter(wanted).mapInArrow(_full_sets(words), "doc_id long, shingles binary")
-                        .dropDuplicates(), "sets")
+    wanted = bloom.build(candidates, "member")
+    sets = tables.saved(_full_sets(texts.dropna(subset=["doc_id"]), words, wanted).dropDuplicates(), "sets")
 
     pairs = buckets.filter("member <> centre").select(F.col("member").alias("a"), F.col("centre").alias("b"))
     groups = tables.saved(components(_confirmed(pairs.distinct(), sets, percent)), "groups")
