@@ -9,6 +9,7 @@
 3. In each bucket every member is paired with one centre only, so a bucket of
    n members gives n - 1 pairs. Pairs are confirmed on full shingle sets, and
    confirmed links are joined into components.
+   Buckets that hold several components get another centre, a few times.
 4. Members of buckets that still hold several components are joined on their
    rarest shingles: two sets that are similar enough share one of those. Every
    such pair from two components is confirmed on full sets too, so no link
@@ -33,6 +34,7 @@ from tidepool.llm.links import components
 from tidepool.llm.words import hash_windows, hash_words, mix
 
 BINS, ROWS = 128, 4
+MORE_CENTRES = 3  # turns in which buckets with several components get another centre
 SLOTS = 1 << 20  # counters for how common shingles are; several shingles may share one
 
 
@@ -185,6 +187,26 @@ def _pairs_apart(sets: DataFrame, percent: int) -> DataFrame:
         F.greatest("member", "y.member").alias("a"), F.least("member", "y.member").alias("b")).distinct()
 
 
+def _placed(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, member, component) for every member of a bucket."""
+    return buckets.join(groups, buckets["member"] == groups["node"], "left").select(
+        "key", "member", F.coalesce("component", "member").alias("component"))
+
+
+def _known(groups: DataFrame) -> DataFrame:
+    """Components as links (a, b)."""
+    return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _with_another_centre(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of one member of each bucket, another in each turn, with all of other components."""
+    centre = F.max_by(F.struct("member", "component"), F.xxhash64("member", F.lit(turn))).alias("centre")
+    open_buckets = placed.groupBy("key").agg(
+        centre, F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    return placed.join(open_buckets, "key").filter("component <> centre.component").select(
+        F.greatest("member", "centre.member").alias("a"), F.least("member", "centre.member").alias("b")).distinct()
+
+
 def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                       percent: int = 80) -> DataFrame:
     """One row per row of ``docs``, with the component of near copies it belongs to.
@@ -215,15 +237,16 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     pairs = buckets.filter("member <> centre").select(F.col("member").alias("a"), F.col("centre").alias("b"))
     groups = tables.saved(components(_confirmed(pairs.distinct(), sets, percent)), "groups")
+    for turn in range(MORE_CENTRES):
+        pairs = _with_another_centre(_placed(buckets, groups), turn)
+        groups = tables.saved(components(_known(groups).unionByName(_confirmed(pairs, sets, percent))), "groups")
     # Buckets with one component are done.
-    placed = buckets.join(groups, buckets["member"] == groups["node"], "left").select(
-        "key", "member", F.coalesce("component", "member").alias("component"))
+    placed = _placed(buckets, groups)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
         "low <> high")
     apart = placed.join(mixed, "key", "left_semi").select(F.col("member").alias("doc_id"), "component").distinct()
     pairs = tables.saved(_pairs_apart(sets.join(apart, "doc_id"), percent), "pairs")
-    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = tables.saved(components(known.unionByName(_confirmed(pairs, sets, percent))), "groups")
+    groups = tables.saved(components(_known(groups).unionByName(_confirmed(pairs, sets, percent))), "groups")
 
     own = (classes.join(groups, classes["member"] == groups["node"], "left").filter("copies > 1 or node is not null")
            .select("content", F.coalesce("component", "member").alias("component")))

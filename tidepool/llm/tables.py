@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +32,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` written out with a number for every row, and that column's name, which no other column has."""
+    """``docs`` with a number for every row, and that column's name, which no other column has.
+
+    Rows that come straight from files get the same numbers each time they are
+    read. Others are written out first.
+    """
     name = "row"
     while name in docs.columns:
         name += "_"
-    return saved(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+    rows = docs.withColumn(name, F.monotonically_increasing_id())
+    try:
+        docs.select("_metadata.file_path")
+    except AnalysisException:
+        return saved(rows, "numbered"), name
+    return rows, name
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, most_sent: int = 1000) -> DataFrame:
