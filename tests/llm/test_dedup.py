@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from tidepool.llm import exact_dedup, near_dedup
@@ -102,3 +103,12 @@ def test_dropping_copies_leaves_other_columns(spark):
     assert kept.schema == docs.schema
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
     assert sorted(r.doc_id for r in near_dedup.drop_near_copies(docs).collect()) == [1, 3]
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_shingles():
+    r = np.random.default_rng(3)
+    for size in (1, 50, 3000):
+        one = np.unique(r.integers(0, 1 << 63, size, np.uint64))
+        two = np.unique(np.concatenate([one[size // 5:], r.integers(0, 1 << 63, size // 4, np.uint64)]))
+        x, y = near_dedup.sketches([one, two]).view(np.uint64)
+        assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(one, two))

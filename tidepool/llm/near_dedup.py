@@ -9,12 +9,16 @@
 3. In each bucket every member is paired with one centre only, so a bucket of
    n members gives n - 1 pairs. Pairs are confirmed on full shingle sets, and
    confirmed links are joined into components.
-   Buckets that hold several components get another centre, a few times.
+   Buckets that hold several components then get another centre.
 4. Members of buckets that still hold several components are joined on their
    rarest shingles: two sets that are similar enough share one of those. Every
    such pair from two components is confirmed on full sets too, so no link
    depends on which members were centres.
 
+Before full sets travel, a sketch of each rules pairs out: bit i tells whether
+an odd number of shingles fall in slot i. Every bit in which two sketches differ
+takes a shingle that only one set has, so no similar pair is lost.
+
 With 32 bands of 4 minima a pair at similarity 0.8 shares a bucket with
 probability over 0.9999999.
 """
@@ -26,7 +30,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm import bloom, tables
@@ -34,7 +38,7 @@ from tidepool.llm.links import components
 from tidepool.llm.words import hash_windows, hash_words, mix
 
 BINS, ROWS = 128, 4
-MORE_CENTRES = 3  # turns in which buckets with several components get another centre
+SKETCH = 1024  # bits; they rule out most pairs of texts of up to about 2000 words
 SLOTS = 1 << 20  # counters for how common shingles are; several shingles may share one
 
 
@@ -67,6 +71,21 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """For each shingle set, ``SKETCH`` bits as 64-bit integers: whether an odd number of hashes fall in each slot."""
+    out = np.zeros((len(sets), SKETCH), np.uint8)
+    for i, hashes in enumerate(sets):
+        out[i] = np.bincount((hashes % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(out, axis=1).view(np.int64)
+
+
+def _can_be_similar(x: str, y: str, n: str, m: str, percent: int) -> Column:
+    """Whether sets with sketches ``x`` and ``y`` and sizes ``n`` and ``m`` can share ``percent`` % of their union."""
+    differ = sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(SKETCH // 64)), F.lit(0))
+    return ((100 + percent) * differ <= (100 - percent) * (F.col(n) + F.col(m))) & (
+        100 * F.least(n, m) >= percent * F.greatest(n, m))
+
+
 def _describe(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tables.small_batches(batches):
@@ -82,7 +101,7 @@ def _describe(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _full_sets(texts: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
-    """(doc_id, shingles) for the texts whose ids a Bloom filter may hold.
+    """(doc_id, n, sketch, shingles) for the texts whose ids a Bloom filter may hold.
 
     The filter is asked where the sets are made: a test of its own would keep
     a second Python process busy in every task.
@@ -94,10 +113,13 @@ def _full_sets(texts: DataFrame, size: int, wanted: np.ndarray) -> DataFrame:
         for batch in tables.small_batches(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).view(np.uint64)
             some = batch.filter(pa.array(bloom.holds(held, ids)))
-            sets = [s.tobytes() for s in shingle_sets(some.column("text"), size)]
-            yield pa.RecordBatch.from_pydict({"doc_id": some.column("doc_id"), "shingles": pa.array(sets, pa.binary())})
+            sets = shingle_sets(some.column("text"), size)
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": some.column("doc_id"), "n": pa.array(map(len, sets), pa.int64()),
+                "sketch": pa.array(list(sketches(sets)), pa.list_(pa.int64())),
+                "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    return texts.mapInArrow(full_sets, "doc_id long, shingles binary")
+    return texts.mapInArrow(full_sets, "doc_id long, n long, sketch array<long>, shingles binary")
 
 
 def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -115,11 +137,17 @@ def _similar(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    size = F.length("shingles")
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"), size.alias("n"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"), size.alias("m"))
-    both = pairs.join(one, "a").join(two, "b").filter(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
-    return both.select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
+    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
+    two = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y").mapInArrow(
+        _similar(percent), "a long, b long")
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that sketches and sizes do not rule out."""
+    one = sets.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x"), "n")
+    two = sets.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y"), F.col("n").alias("m"))
+    return pairs.join(one, "a").join(two, "b").filter(_can_be_similar("x", "y", "n", "m", percent)).select("a", "b")
 
 
 def _slot_counts(sets: DataFrame) -> np.ndarray:
@@ -169,7 +197,7 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_apart(sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) from two components that can be similar enough, by their rarest shingles and sizes.
+    """All pairs (a, b) from two components that can be similar enough, by their rarest shingles, sizes and sketches.
 
     Of the members that share a shingle, those outside the largest component
     are paired with the others, so a large component costs no pairs of its own.
@@ -178,12 +206,14 @@ def _pairs_apart(sets: DataFrame, percent: int) -> DataFrame:
     held = rare.groupBy("shingle", "component").agg(F.count("*").alias("held"))
     mixed = held.groupBy("shingle").agg(F.max_by("component", F.struct("held", "component")).alias("largest"),
                                         F.count("*").alias("parts")).filter("parts > 1")
-    rare = tables.saved(rare.join(mixed.drop("parts"), "shingle"), "mixed")
-    y = rare.select("shingle", F.struct("member", "component", "n", "place").alias("y"))
+    sketch = sets.select(F.col("doc_id").alias("member"), "sketch")
+    rare = tables.saved(rare.join(mixed.drop("parts"), "shingle").join(sketch, "member"), "mixed")
+    y = rare.select("shingle", F.struct("member", "component", "n", "place", "sketch").alias("y"))
     both = rare.filter("component <> largest").join(y, "shingle").filter(
         "component <> y.component and (y.component = largest or y.member < member)")
     most = F.least(F.col("n") - F.col("place"), F.col("y.n") - F.col("y.place"))  # shingles that both can hold
-    return both.filter((100 + percent) * most >= percent * (F.col("n") + F.col("y.n"))).select(
+    return both.filter((100 + percent) * most >= percent * (F.col("n") + F.col("y.n"))).filter(
+        _can_be_similar("sketch", "y.sketch", "n", "y.n", percent)).select(
         F.greatest("member", "y.member").alias("a"), F.least("member", "y.member").alias("b")).distinct()
 
 
@@ -198,9 +228,9 @@ def _known(groups: DataFrame) -> DataFrame:
     return groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
 
 
-def _with_another_centre(placed: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of one member of each bucket, another in each turn, with all of other components."""
-    centre = F.max_by(F.struct("member", "component"), F.xxhash64("member", F.lit(turn))).alias("centre")
+def _with_another_centre(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of one member of each bucket, chosen by hash, with all of other components."""
+    centre = F.max_by(F.struct("member", "component"), F.xxhash64("member")).alias("centre")
     open_buckets = placed.groupBy("key").agg(
         centre, F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
     return placed.join(open_buckets, "key").filter("component <> centre.component").select(
@@ -236,10 +266,9 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = tables.saved(_full_sets(texts.dropna(subset=["doc_id"]), words, wanted).dropDuplicates(), "sets")
 
     pairs = buckets.filter("member <> centre").select(F.col("member").alias("a"), F.col("centre").alias("b"))
-    groups = tables.saved(components(_confirmed(pairs.distinct(), sets, percent)), "groups")
-    for turn in range(MORE_CENTRES):
-        pairs = _with_another_centre(_placed(buckets, groups), turn)
-        groups = tables.saved(components(_known(groups).unionByName(_confirmed(pairs, sets, percent))), "groups")
+    groups = tables.saved(components(_confirmed(_plausible(pairs.distinct(), sets, percent), sets, percent)), "groups")
+    pairs = _plausible(_with_another_centre(_placed(buckets, groups)), sets, percent)
+    groups = tables.saved(components(_known(groups).unionByName(_confirmed(pairs, sets, percent))), "groups")
     # Buckets with one component are done.
     placed = _placed(buckets, groups)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter(
