@@ -120,3 +120,26 @@ def test_text_lines_lie_in_the_hour_in_which_they_are_written(spark, tmp_path):
     assert found == {"2025-03-10--23": ["é 0", "é 1"], "2025-03-11--00": ["é 2", "é 3", "é 4", "é 5"]}
     write_hourly_text(lines, str(tmp_path / "now"), "wc-", ".log", "0")
     assert len(spark.read.text(str(tmp_path / "now" / "2*--*")).collect()) == 6
+
+
+def test_user_aggregate_with_more_keys_than_a_task_holds(spark):
+    from pyspark.sql import types as T
+
+    from tidepool.operators.udfs import Accumulator, aggregate_with
+
+    class Total(Accumulator):
+        def create(self):
+            return 0
+
+        def add(self, acc, value):
+            return acc + value
+
+        def merge(self, a, b):
+            return a + b
+
+        def result(self, acc):
+            return acc
+
+    rows = spark.range(0, 600, 1, 2).select((F.col("id") % 50).alias("k"), "id")
+    got = aggregate_with(rows, ["k"], Total(), ["id"], T.LongType(), most_keys=7).collect()
+    assert {r.k: r.result for r in got} == {k: sum(range(k, 600, 50)) for k in range(50)} and len(got) == 50

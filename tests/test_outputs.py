@@ -4,6 +4,7 @@ import json
 import os
 
 import duckdb
+import pytest
 
 from tidepool.plans import outputs, userfns
 from tidepool.sources.tables import table_path
@@ -78,6 +79,24 @@ def test_manifest_sink_ignores_uncommitted(tmp_path):
     assert os.path.exists(tmp_path / "stray.jsonl")
 
 
+def test_manifest_sink_commits_whole_writes_only(spark, tmp_path):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+
+    from tidepool.sinks.custom import committed_files, register
+
+    register(spark)
+    save = lambda df: df.write.format("manifest_jsonl").option("path", f"file://{tmp_path}").mode("append").save()
+    save(spark.range(0, 10, 1, 3))
+    save(spark.range(10, 12, 1, 1))
+    with pytest.raises(PySparkException):  # the last task fails after others have written
+        save(spark.range(20, 30, 1, 3).select(F.when(F.col("id") < 29, F.col("id")).otherwise(
+            F.raise_error(F.lit("made up for the test"))).alias("id")))
+    files = committed_files(f"file://{tmp_path}")
+    assert len(files) == 4
+    assert sorted(r.id for r in spark.read.schema("id long").json(files).collect()) == list(range(12))
+
+
 def test_keyed_messages_keep_a_key_in_one_partition(spark, small_dir, tmp_path):
     from tidepool.plans.readings import keyed_messages, readings
     from tidepool.sinks.files import read_topic, write_topic

@@ -55,23 +55,33 @@ def _keyof(row: tuple, n: int) -> tuple:
 
 
 def aggregate_with(df: DataFrame, keys: Sequence[str], acc: Accumulator, inputs: Sequence[str],
-                   result_type: T.DataType, result_name: str = "result") -> DataFrame:
-    """Apply ``acc`` per key: partial accumulators per partition, merged per key."""
+                   result_type: T.DataType, result_name: str = "result", most_keys: int = 100_000) -> DataFrame:
+    """Apply ``acc`` per key: partial accumulators per partition, merged per key.
+
+    A task that holds accumulators of ``most_keys`` keys sends them on and
+    starts anew, so its memory does not grow with the number of keys.
+    """
     keys, inputs = list(keys), list(inputs)
     key_fields = [df.schema[k] for k in keys]
     state_schema = T.StructType(key_fields + [T.StructField("_state", T.BinaryType(), False)])
 
+    def sent_on(states: dict[tuple, Any]) -> pd.DataFrame:
+        out = pd.DataFrame([list(k) for k in states], columns=keys)
+        out["_state"] = [pickle.dumps(s) for s in states.values()]
+        return out
+
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states: dict[tuple, Any] = {}
         for pdf in batches:
             for row in pdf[keys + inputs].itertuples(index=False, name=None):
                 k = _keyof(row, len(keys))
                 values = [None if (isinstance(v, float) and pd.isna(v)) else v for v in row[len(keys):]]
+                if k not in states and len(states) >= most_keys:
+                    yield sent_on(states)
+                    states = {}
                 states[k] = acc.add(states[k] if k in states else acc.create(), *values)
         if states:
-            out = pd.DataFrame([list(k) for k in states], columns=keys)
-            out["_state"] = [pickle.dumps(s) for s in states.values()]
-            yield out
+            yield sent_on(states)
 
     out_schema = T.StructType(key_fields + [T.StructField(result_name, result_type, True)])
 

@@ -245,7 +245,7 @@ def source_custom(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sink_custom(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Readings written through the user-defined manifest sink, then read back via its manifest."""
     custom_sink.register(spark)
-    folder = work_dir(spark, "manifest-sink").removeprefix("file:")
+    folder = work_dir(spark, "manifest-sink")
     r = readings(spark, sf_dir).select("seq", "sensor_id", "vc")
     r.write.format("manifest_jsonl").option("path", folder).mode("append").save()
     files = custom_sink.committed_files(folder)
