@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -49,6 +50,14 @@ def test_counts_equal_the_library(docs):
         i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(odd_texts())}
 
 
+def test_what_words_have_in_common_is_read_once():
+    counter = token_counts.Transducer(os.path.join(FOLDER, token_counts.VOCABULARY))
+    texts = ["water water. water.\nlevel$$$ x². 3².a", "level $$$water level.", "", " level  x "]
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(FOLDER, token_counts.VOCABULARY))
+    assert counter.counts(pa.array(texts)).tolist() == [len(library.encode(t)) for t in texts]
+    assert {p for p in counter.part_counts if "water" in p} == {" water", "water"}
+
+
 def test_maps_of_pieces_compose_at_any_cut():
     counter = token_counts.Transducer(os.path.join(FOLDER, token_counts.VOCABULARY))
     text = " the quick  brownfox jumps\nover   it"

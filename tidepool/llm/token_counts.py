@@ -9,6 +9,10 @@ The transducer maps a piece of text from any entry state to an exit state and
 a count. After a space that follows another character the entry state no
 longer matters, so the map is short: the part before that space, and the count
 and exit state after it. Maps of neighbouring pieces compose associatively.
+
+Nor does it matter where letters and other characters meet, unless a token of
+the vocabulary reaches across. So words are cut there too, and what many words
+have in common is read once.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
@@ -30,8 +35,11 @@ from tidepool.llm.merges import Bounded, Merges
 VOCABULARY = "piece_bpe_32k.model"
 BLANK = "▁"  # stands for a space in pieces
 WORD = re.compile(" +[^ ]*")
+PART = re.compile(r" *[^\W\d_]+|(?: *[^\w ]| *[\d_])+| +")
+UNEVEN = f"^$|^ |  |{BLANK}"  # texts whose words are not simply what lies between single spaces
 PIECE = 1 << 16
-MOST_STATES = 1 << 17
+MOST_STATES = 1 << 18
+MOST_WORDS = 1 << 19
 START = (("", None, 0),)
 
 
@@ -53,20 +61,27 @@ class Transducer:
         ids = [i for i in range(model.get_piece_size())
                if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i))]
         pieces = {model.id_to_piece(i).replace(BLANK, " "): -model.get_score(i) for i in ids}
-        self.pieces, self.starts = pieces, {p[:n] for p in pieces for n in range(1, len(p) + 1)}
+        self.pieces, self.starts = pieces, {p[:n] for p in pieces for n in range(1, len(p))}
         self.fit = Merges(lambda a, b: pieces.get(a + b), list).fit
         self.next: dict[tuple, dict[str, tuple[tuple, int]]] = {}
-        self.word_counts = Bounded(lambda word: self.read(word)[1], 1 << 19)
+        self.across = [p for p in pieces if len(PART.findall(p)) > 1]
+        self.part_counts = Bounded(lambda part: self.read(part)[1], MOST_WORDS)
+        self.word_counts = Bounded(self._word, MOST_WORDS)
+
+    def _word(self, word: str) -> int:
+        if any(piece in word for piece in self.across):
+            return self.read(word)[1]
+        return sum(map(self.part_counts.__getitem__, PART.findall(word)))
 
     def _step(self, state: tuple, char: str) -> tuple[tuple, int]:
         """The next state and the change in the number of tokens; counts in a state are relative to its own."""
         alive, ended = [], None
         for since, before, count in state:
             text = since + char
+            if ended is None and text in self.pieces and self.fit[before, text]:
+                ended = text, count + 1
             if text in self.starts:
                 alive.append((text, before, count))
-                if ended is None and text in self.pieces and self.fit[before, text]:
-                    ended = text, count + 1
         if ended is None:  # not in the vocabulary: one token for each of its bytes
             return START, len(char.encode())
         piece, change = ended
@@ -112,6 +127,18 @@ class Transducer:
             maps = [self.join(*maps[i:i + 2]) if i + 1 < len(maps) else maps[i] for i in range(0, len(maps), 2)]
         return self.read(maps[0].head)[1] + maps[0].count
 
+    def counts(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of every text of a column without nulls; each distinct word is looked up once."""
+        alone = pc.or_(pc.match_substring_regex(texts, UNEVEN), pc.greater(pc.binary_length(texts), PIECE))
+        words = pc.split_pattern(pc.if_else(alone, "", texts), " ")
+        coded = words.flatten().dictionary_encode()
+        of_word = np.array([self.word_counts[" " + word] for word in coded.dictionary.to_pylist()], np.int64)
+        ends = np.append(0, np.cumsum(of_word[coded.indices.to_numpy()]))
+        counts = np.diff(ends[words.offsets.to_numpy()])
+        for i in np.flatnonzero(alone.to_numpy(zero_copy_only=False)):
+            counts[i] = self.count(texts[int(i)].as_py())
+        return counts
+
 
 @cache
 def loaded(name: str) -> Transducer:
@@ -126,10 +153,9 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = loaded(name)
         for batch in tables.small_batches(batches):
-            counts = [transducer.count(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n_bytes": pc.binary_length(batch.column("text")).cast(pa.int64()),
-                "n_tokens": pa.array(counts, pa.int64())})
+                "n_tokens": pa.array(transducer.counts(batch.column("text")), pa.int64())})
 
     texts = tables.id_and_text(docs, id_col, text_col)
     return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_tokens long")
