@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.scan import Running, ordered_scan
+from tidepool.operators.scan import Running, chunk_plan, ordered_scan
 from tidepool.operators.udfs import keyed_fold
 
 SCHEMA = "seq bigint, arrival timestamp, k string, v int"
@@ -70,3 +70,9 @@ def test_chunked_fold_matches_loop(spark, items, chunk):
         seen.setdefault(k, []).append(v)
         expected[seq] = sorted(seen[k], reverse=True)[:2]
     assert got == expected
+
+
+def test_rows_of_one_task_do_not_grow_with_the_table():
+    for keyed in (True, False):
+        most = [max(chunk_plan(n, 12, keyed, None)) for n in (10**8, 10**9, 10**10)]
+        assert most == [most[0]] * 3 and most[0] <= 2_000_000

@@ -12,8 +12,9 @@ single task outright.
 parallel prefix scan:
 
 1. Keys with more than twice an even per-core share of the rows (and at
-   least a million) are "hot" (see ``chunk_plan``). Their rows are cut into
-   contiguous slices of arrival time of about ``n / (4 * cores)`` rows, and
+   least a million), or with more rows than a task should sort, are "hot"
+   (see ``chunk_plan``). Their rows are cut into contiguous slices of arrival
+   time of about ``n / (4 * cores)`` rows, at most ``MAX_CHUNK_ROWS``, and
    slices that a burst filled are cut again; every other key is one group.
    There are at most 200 000 slices before the burst cut, so the hot-key
    table, the burst table and the carry table are bounded by construction
@@ -51,18 +52,25 @@ MAX_CHUNKS = 200_000
 # tasks by enough to pay for the carry between chunks.
 HOT_KEY_SHARES = 2
 HOT_KEY_MIN_ROWS = 1_000_000
-# Chunks aim at a quarter of a per-core share, within these bounds.
+# A key with more rows is hot however many there are in all: a task sorts a key's
+# rows in memory, so without this bound its memory would grow with the table.
+HOT_KEY_MAX_ROWS = 2_000_000
+# Chunks aim at a quarter of a per-core share, within these bounds. Several may
+# meet in one task.
 TASKS_PER_CORE = 4
 MIN_CHUNK_ROWS = 50_000
-MAX_CHUNK_ROWS = 10_000_000
+MAX_CHUNK_ROWS = 250_000
+# Rows for each partition of the shuffle, once the session's number of partitions gives more.
+PARTITION_ROWS = 500_000
 
 
 def chunk_plan(n: int, cores: int, keyed: bool, rows_per_chunk: int | None) -> tuple[int, int]:
     """(hot threshold, rows per chunk) for ``n`` rows on ``cores`` cores.
 
     With ``rows_per_chunk`` given, both are that number. Otherwise keys are
-    hot above ``max(HOT_KEY_MIN_ROWS, 2 * n / cores)`` rows and chunks hold
-    about ``n / (4 * cores)`` rows. A scan without a key has at least two
+    hot above ``2 * n / cores`` rows, within ``HOT_KEY_MIN_ROWS`` and
+    ``HOT_KEY_MAX_ROWS``, and chunks hold about ``n / (4 * cores)`` rows,
+    within ``MIN_CHUNK_ROWS`` and ``MAX_CHUNK_ROWS``. A scan without a key has at least two
     chunks per core. Chunks never number more than ``MAX_CHUNKS``.
     """
     least = max(math.ceil(n / MAX_CHUNKS), 1)
@@ -73,7 +81,16 @@ def chunk_plan(n: int, cores: int, keyed: bool, rows_per_chunk: int | None) -> t
     if not keyed:
         size = max(least, min(size, math.ceil(n / (2 * cores))))
         return size, size
-    return max(HOT_KEY_MIN_ROWS, math.ceil(HOT_KEY_SHARES * n / cores), size), size
+    hot = min(HOT_KEY_MAX_ROWS, max(HOT_KEY_MIN_ROWS, math.ceil(HOT_KEY_SHARES * n / cores)))
+    return max(hot, size), size
+
+
+def spread(df: DataFrame, part: Sequence[str], n: int) -> DataFrame:
+    """``df`` with its ``n`` rows partitioned by ``part``, in more partitions than the session's for a large table."""
+    most = math.ceil(n / PARTITION_ROWS)
+    if most > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(most, *part)
+    return df.repartition(*part)
 
 
 CHUNK = "_chunk"
@@ -163,12 +180,12 @@ def with_chunks(
     keys: Sequence[str],
     time_col: str,
     rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
-) -> tuple[DataFrame, bool]:
+) -> tuple[DataFrame, bool, int]:
     """Add ``_chunk`` (contiguous slice of ``time_col``) and ``_hot`` columns.
 
     ``time_col`` is a timestamp or an integer position such as a line number.
-    Returns the DataFrame and whether any key is hot (needs a carry between
-    chunks). With no hot key there are no chunks: each key is one group and
+    Returns the DataFrame, whether any key is hot (needs a carry between
+    chunks), and the number of rows. With no hot key there are no chunks: each key is one group and
     only a ``_cold`` marker column is added. One small job finds the row
     count, the time range and the largest key's row count; only those
     scalars reach the driver.
@@ -188,7 +205,7 @@ def with_chunks(
     threshold, rows = chunk_plan(n, cores, bool(keys), rows_per_chunk)
     top = int(stats["top"] or 0) if keys else n
     if top <= threshold:
-        return df.withColumn(COLD, F.lit(True)), False
+        return df.withColumn(COLD, F.lit(True)), False, n
     offset = axis - F.lit(lo)
     if not keys:
         width = max(math.ceil(span * rows / n), 1)
@@ -203,7 +220,7 @@ def with_chunks(
         cond = [df[k].eqNullSafe(hot[h]) for k, h in zip(keys, hk)]
         sliced = df.join(F.broadcast(hot), cond, "left").drop(*hk).withColumn(_HOT, F.col("_w").isNotNull())
     sliced = sliced.withColumn("_c0", F.when(F.col(_HOT), F.floor(offset / F.col("_w")).cast("long")))
-    return _split_bursts(sliced, keys, offset, rows), True
+    return _split_bursts(sliced, keys, offset, rows), True, n
 
 
 # Most slices an oversized chunk is cut into.
@@ -253,23 +270,30 @@ def ordered_scan(
 
     With ``keep_chunks`` the result keeps its chunk columns. A further scan
     over it with the same keys then reuses them: no second look at the data
-    to plan chunks, and no second shuffle, since the rows are already
-    partitioned by (key, chunk). When no key was hot, the hot flag is a
+    to plan chunks, and without a hot key no second shuffle, since the rows
+    are already partitioned by key. When no key was hot, the hot flag is a
     constant and Catalyst drops the carry branch of the further scan.
     """
     keys, order = list(keys), list(order)
     if order[0] != time_col:
         raise ValueError("order must start with the chunking time column")
-    if COLD in df.columns:
-        chunked, carried = df, False
-    elif CHUNK in df.columns and _HOT in df.columns:
-        chunked, carried = df, True
+    planned = COLD in df.columns or (CHUNK in df.columns and _HOT in df.columns)
+    if planned:
+        chunked, carried, n = df, COLD not in df.columns, 0
     else:
-        chunked, carried = with_chunks(df, keys, time_col, rows_per_chunk)
+        chunked, carried, n = with_chunks(df, keys, time_col, rows_per_chunk)
     part = keys + [CHUNK] if carried else keys
-    if dedup:
-        spread = chunked.repartition(*part) if part else chunked.repartition(1)
-        chunked = spread.dropDuplicates(part + list(dedup))
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        if part and not planned:
+            rows = spread(rows, part, n)
+        if dedup:
+            rows = (rows if part else rows.repartition(1)).dropDuplicates(part + list(dedup))
+        return rows
+
+    # Chunks of other keys have no carry; leaving their rows out first keeps them out of the second shuffle.
+    hot = gathered(chunked.filter(F.col(_HOT))) if carried else None
+    chunked = gathered(chunked)
     w = (Window.partitionBy(*part) if part else Window).orderBy(*order)
     frames = {True: w.rowsBetween(Window.unboundedPreceding, Window.currentRow),
               False: w.rowsBetween(Window.unboundedPreceding, -1)}
@@ -279,7 +303,7 @@ def ordered_scan(
         return local.select(*[F.col(c) for c in kept], *[F.col(f"_l_{s.name}").alias(s.name) for s in specs])
 
     # Carry-in per chunk of hot keys, from the summaries of earlier chunks.
-    summary = (chunked.filter(F.col(_HOT)).groupBy(*part)
+    summary = (hot.groupBy(*part)
                .agg(*[_summary(s, order).alias(f"_s_{s.name}") for s in specs]))
     cw = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(CHUNK)
     cframe = cw.rowsBetween(Window.unboundedPreceding, -1)
@@ -295,8 +319,8 @@ def ordered_scan(
     )
     if keep_chunks:
         # A further scan reads this result twice (its chunks and their summaries);
-        # a reliable checkpoint in the shared folder computes it once, keeps its
-        # partitioning, and survives the loss of executors.
+        # a reliable checkpoint in the shared folder computes it once and survives
+        # the loss of executors.
         checkpoint_root(result.sparkSession)
         return result.checkpoint(eager=True)
     return result

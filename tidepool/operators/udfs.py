@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidepool.operators.scan import CHUNK, COLD, DEFAULT_ROWS_PER_CHUNK, with_chunks
+from tidepool.operators.scan import CHUNK, COLD, DEFAULT_ROWS_PER_CHUNK, spread, with_chunks
 
 
 class Accumulator:
@@ -139,10 +139,10 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: C
     """
     keys, order = list(keys), list(order)
     time_col = time_col or order[0]
-    carried = False
+    carried, n = False, 0
     base = df
     if merge is not None:
-        base, carried = with_chunks(df, keys, time_col, rows_per_chunk)
+        base, carried, n = with_chunks(df, keys, time_col, rows_per_chunk)
         base = base.drop("_hot", COLD)
     part = keys + [CHUNK] if carried else keys
     cols = base.columns
@@ -163,7 +163,7 @@ def keyed_fold(df: DataFrame, keys: Sequence[str], order: Sequence[str], zero: C
             pdf[acc_name] = out
             yield pdf[cols + [acc_name]]
 
-    local = base.repartition(*part).sortWithinPartitions(*part, *order).mapInPandas(run, schema)
+    local = spread(base, part, n).sortWithinPartitions(*part, *order).mapInPandas(run, schema)
     if not carried:
         return local
 

@@ -218,7 +218,8 @@ def sessions(df: DataFrame, gap_us, rows_per_chunk: int | None = DEFAULT_ROWS_PE
     running aggregates, computed with the chunked scan, and the sessions are
     then ordinary groups; no sensor is ever gathered into one task.
     """
-    spans = df.withColumn("_start", F.unix_micros("arrival")).withColumn("_end", F.col("_start") + gap_us)
+    start = F.unix_micros("arrival")
+    spans = df.select("sensor_id", "arrival", "seq", "vc", start.alias("_start"), (start + gap_us).alias("_end"))
     ends = ordered_scan(spans, ["sensor_id"], ["arrival", "seq"],
                         [Running("_reach", "max", F.col("_end"), inclusive=False)],
                         dedup=["seq"], rows_per_chunk=rows_per_chunk, keep_chunks=True)
