@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidepool.operators import scan
 from tidepool.operators.scan import Running, chunk_plan, ordered_scan
 from tidepool.operators.udfs import keyed_fold
 
@@ -76,3 +78,17 @@ def test_rows_of_one_task_do_not_grow_with_the_table():
     for keyed in (True, False):
         most = [max(chunk_plan(n, 12, keyed, None)) for n in (10**8, 10**9, 10**10)]
         assert most == [most[0]] * 3 and most[0] <= 2_000_000
+
+
+@pytest.mark.parametrize("chunk", [None, 50])
+def test_tasks_are_not_merged_until_each_core_has_one(spark, monkeypatch, chunk):
+    monkeypatch.setattr(scan, "PARTITION_ROWS", 250)
+    rows = spark.range(2000).select(F.col("id").alias("seq"), F.timestamp_seconds("id").alias("arrival"),
+                                    F.when(F.col("id") % 10 < 1, 0).otherwise(F.col("id") % 97).alias("k"))
+    once = ordered_scan(rows, ["k"], ["arrival", "seq"], [Running("n", "count", F.lit(1))], dedup=["seq"],
+                        rows_per_chunk=chunk, keep_chunks=True)
+    twice = ordered_scan(once, ["k"], ["arrival", "seq"], [Running("m", "count", F.lit(1))])
+    for df in (once, twice):
+        sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 2000 and max(sizes) <= 1000
+    assert twice.filter("n <> m").count() == 0

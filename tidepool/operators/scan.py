@@ -11,9 +11,8 @@ single task outright.
 ``ordered_scan`` computes the same values in two levels, the classic
 parallel prefix scan:
 
-1. Keys with more than twice an even per-core share of the rows (and at
-   least a million), or with more rows than a task should sort, are "hot"
-   (see ``chunk_plan``). Their rows are cut into contiguous slices of arrival
+1. Keys with more rows than a task should sort are "hot" (see
+   ``chunk_plan``). Their rows are cut into contiguous slices of arrival
    time of about ``n / (4 * cores)`` rows, at most ``MAX_CHUNK_ROWS``, and
    slices that a burst filled are cut again; every other key is one group.
    There are at most 200 000 slices before the burst cut, so the hot-key
@@ -47,29 +46,24 @@ from tidepool.session import checkpoint_root
 DEFAULT_ROWS_PER_CHUNK: int | None = None
 # Upper bound on chunks (and so on the broadcast hot-key and carry tables).
 MAX_CHUNKS = 200_000
-# A key is hot when it holds more than this many times an even per-core share of
-# the rows, and at least HOT_KEY_MIN_ROWS: only then does it outlast the other
-# tasks by enough to pay for the carry between chunks.
-HOT_KEY_SHARES = 2
-HOT_KEY_MIN_ROWS = 1_000_000
-# A key with more rows is hot however many there are in all: a task sorts a key's
-# rows in memory, so without this bound its memory would grow with the table.
-HOT_KEY_MAX_ROWS = 2_000_000
+# A key with more rows is hot, however many there are in all: a task sorts a key's
+# rows in memory, so without this bound its memory would grow with the table. With
+# fewer, cutting a key costs more for the carry between chunks than it saves.
+HOT_KEY_ROWS = 1_000_000
 # Chunks aim at a quarter of a per-core share, within these bounds. Several may
 # meet in one task.
 TASKS_PER_CORE = 4
 MIN_CHUNK_ROWS = 50_000
 MAX_CHUNK_ROWS = 250_000
-# Rows for each partition of the shuffle, once the session's number of partitions gives more.
-PARTITION_ROWS = 500_000
+# Rows for each partition of the shuffle, on average.
+PARTITION_ROWS = 250_000
 
 
 def chunk_plan(n: int, cores: int, keyed: bool, rows_per_chunk: int | None) -> tuple[int, int]:
     """(hot threshold, rows per chunk) for ``n`` rows on ``cores`` cores.
 
     With ``rows_per_chunk`` given, both are that number. Otherwise keys are
-    hot above ``2 * n / cores`` rows, within ``HOT_KEY_MIN_ROWS`` and
-    ``HOT_KEY_MAX_ROWS``, and chunks hold about ``n / (4 * cores)`` rows,
+    hot above ``HOT_KEY_ROWS``, and chunks hold about ``n / (4 * cores)`` rows,
     within ``MIN_CHUNK_ROWS`` and ``MAX_CHUNK_ROWS``. A scan without a key has at least two
     chunks per core. Chunks never number more than ``MAX_CHUNKS``.
     """
@@ -81,16 +75,18 @@ def chunk_plan(n: int, cores: int, keyed: bool, rows_per_chunk: int | None) -> t
     if not keyed:
         size = max(least, min(size, math.ceil(n / (2 * cores))))
         return size, size
-    hot = min(HOT_KEY_MAX_ROWS, max(HOT_KEY_MIN_ROWS, math.ceil(HOT_KEY_SHARES * n / cores)))
-    return max(hot, size), size
+    return max(HOT_KEY_ROWS, size), size
 
 
 def spread(df: DataFrame, part: Sequence[str], n: int) -> DataFrame:
-    """``df`` with its ``n`` rows partitioned by ``part``, in more partitions than the session's for a large table."""
-    most = math.ceil(n / PARTITION_ROWS)
-    if most > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(most, *part)
-    return df.repartition(*part)
+    """``df`` with its ``n`` rows partitioned by ``part``, about ``PARTITION_ROWS`` in each.
+
+    A large table gets a fixed number of partitions. Left to the session, adaptive
+    execution merges them until each core has one, which then grows with the table.
+    """
+    if n <= PARTITION_ROWS:
+        return df.repartition(*part)
+    return df.repartition(max(math.ceil(n / PARTITION_ROWS), df.sparkSession.sparkContext.defaultParallelism), *part)
 
 
 CHUNK = "_chunk"
@@ -220,7 +216,8 @@ def with_chunks(
         cond = [df[k].eqNullSafe(hot[h]) for k, h in zip(keys, hk)]
         sliced = df.join(F.broadcast(hot), cond, "left").drop(*hk).withColumn(_HOT, F.col("_w").isNotNull())
     sliced = sliced.withColumn("_c0", F.when(F.col(_HOT), F.floor(offset / F.col("_w")).cast("long")))
-    return _split_bursts(sliced, keys, offset, rows), True, n
+    # The number of rows stays with the column, for further scans over the same chunks.
+    return _split_bursts(sliced, keys, offset, rows).withMetadata(CHUNK, {"rows": n}), True, n
 
 
 # Most slices an oversized chunk is cut into.
@@ -279,20 +276,24 @@ def ordered_scan(
         raise ValueError("order must start with the chunking time column")
     planned = COLD in df.columns or (CHUNK in df.columns and _HOT in df.columns)
     if planned:
-        chunked, carried, n = df, COLD not in df.columns, 0
+        carried = COLD not in df.columns
+        chunked, n = df, df.schema[CHUNK].metadata.get("rows", 0) if carried else 0
     else:
         chunked, carried, n = with_chunks(df, keys, time_col, rows_per_chunk)
     part = keys + [CHUNK] if carried else keys
 
     def gathered(rows: DataFrame) -> DataFrame:
-        if part and not planned:
+        if part and (carried or not planned):
             rows = spread(rows, part, n)
         if dedup:
             rows = (rows if part else rows.repartition(1)).dropDuplicates(part + list(dedup))
         return rows
 
     # Chunks of other keys have no carry; leaving their rows out first keeps them out of the second shuffle.
-    hot = gathered(chunked.filter(F.col(_HOT))) if carried else None
+    # Without copies to drop, each task sums up its rows first and only the sums are shuffled.
+    hot = chunked.filter(F.col(_HOT)) if carried else None
+    if carried and dedup:
+        hot = gathered(hot)
     chunked = gathered(chunked)
     w = (Window.partitionBy(*part) if part else Window).orderBy(*order)
     frames = {True: w.rowsBetween(Window.unboundedPreceding, Window.currentRow),
