@@ -143,3 +143,31 @@ def test_user_aggregate_with_more_keys_than_a_task_holds(spark):
     rows = spark.range(0, 600, 1, 2).select((F.col("id") % 50).alias("k"), "id")
     got = aggregate_with(rows, ["k"], Total(), ["id"], T.LongType(), most_keys=7).collect()
     assert {r.k: r.result for r in got} == {k: sum(range(k, 600, 50)) for k in range(50)} and len(got) == 50
+
+
+def test_groups_reach_user_code_as_arrays_whole_across_batches(spark):
+    import numpy as np
+
+    from tidepool.operators.udfs import sorted_groups
+
+    rows = [(k, t, k * 100 + i) for k, n in ((1, 9), (2, 1), (3, 4)) for t in ("a", None) for i in range(n)]
+    rows += [(None, "a", 7), (None, "a", 8)]
+    df = spark.createDataFrame(rows, "k int, t string, v int")
+
+    def listed(key, group):
+        assert isinstance(group["v"], np.ndarray)
+        yield (*key, len(group["v"]), int(group["v"].sum()))
+
+    expected = {}
+    for k, t, v in rows:
+        n, total = expected.get((k, t), (0, 0))
+        expected[k, t] = (n + 1, total + v)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    try:
+        for most in (1, 3, 1000):
+            spark.conf.set(size, most)
+            got = sorted_groups(df, ["k", "t"], listed, "k int, t string, n bigint, total bigint", ["v"]).collect()
+            assert len(got) == len(expected) and {(r.k, r.t): (r.n, r.total) for r in got} == expected
+    finally:
+        spark.conf.set(size, before)

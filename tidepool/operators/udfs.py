@@ -21,6 +21,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -226,36 +227,59 @@ def map_partitions_with_lifecycle(df: DataFrame, setup: Callable[[int], Any],
     return df.mapInPandas(run, schema)
 
 
-def sorted_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, pd.DataFrame], Iterable[tuple]],
+def sorted_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, dict[str, np.ndarray]], Iterable[tuple]],
                   schema: T.StructType | str, order: Sequence[str] = ()) -> DataFrame:
     """Call ``fn(key, rows)`` once per group of ``keys``; it returns output rows as tuples.
 
+    ``rows`` maps each column besides the keys to an array of the group's values.
+
     Rows are hash-partitioned by the keys and sorted, so each group is
     contiguous inside one partition, and ``mapInPandas`` streams them in
-    large Arrow batches; a group that spans two batches is carried over.
-    This suits many small groups (such as one sensor's 10 s window), where
-    one Arrow batch per group would cost more than the user code itself.
+    large Arrow batches; a group that spans batches is put together first.
+    Groups are slices of a batch's arrays. This suits many small groups (such
+    as one sensor's 10 s window), where a DataFrame for each group would cost
+    far more than the user code itself.
     """
     keys = list(keys)
+    names = [c for c in df.columns if c not in keys]
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry: pd.DataFrame | None = None
+        open_key: tuple | None = None
+        parts: list[list[np.ndarray]] = []
+
+        def close() -> list[tuple]:
+            return list(fn(open_key, {c: np.concatenate(p) for c, p in zip(names, zip(*parts))})) if parts else []
+
         for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            groups = list(pdf.groupby(keys, sort=False, dropna=False))
-            carry = groups[-1][1]
-            rows = [r for key, g in groups[:-1] for r in fn(key, g)]
-            if rows:
-                yield pd.DataFrame(rows, columns=out_schema.names)
-        if carry is not None and not carry.empty:
-            key = tuple(carry.iloc[0][k] for k in keys)
-            rows = list(fn(key, carry))
+            new = np.zeros(len(pdf), dtype=bool)
+            new[0] = True
+            for k in keys:
+                here, before = pdf[k].iloc[1:].reset_index(drop=True), pdf[k].iloc[:-1].reset_index(drop=True)
+                new[1:] |= ((here != before) & ~(here.isna() & before.isna())).to_numpy(dtype=bool)
+            starts = np.flatnonzero(new)
+            first = pdf[keys].iloc[starts]
+            found = [tuple(None if v is pd.NaT or v != v else v for v in k) for k in zip(*[first[k].tolist() for k in keys])]
+            columns = [pdf[c].to_numpy() for c in names]
+            bounds = [*starts.tolist(), len(pdf)]
+            rows: list[tuple] = []
+            if found[0] != open_key:
+                rows += close()
+                parts = []
+            parts.append([c[:bounds[1]] for c in columns])
+            open_key = found[0]
+            if len(found) > 1:
+                rows += close()
+                for key, a, b in zip(found[1:-1], bounds[1:], bounds[2:]):
+                    rows += fn(key, {c: v[a:b] for c, v in zip(names, columns)})
+                open_key, parts = found[-1], [[c[bounds[-2]:] for c in columns]]
             if rows:
                 yield pd.DataFrame(rows, columns=out_schema.names)
+        rows = close()
+        if rows:
+            yield pd.DataFrame(rows, columns=out_schema.names)
 
     ordered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     return ordered.mapInPandas(run, out_schema)

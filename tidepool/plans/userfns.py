@@ -173,13 +173,13 @@ WINDOW_PROCESS_SCHEMA = ("sensor_id string, window_start timestamp, window_end t
                          "vc_median double, vc_range int")
 
 
-def _describe_window(key: tuple, rows: pd.DataFrame):
+def _describe_window(key: tuple, rows: dict[str, np.ndarray]):
     """User window function: key and bounds arrive with all of the window's readings."""
     sensor, start, end = key
-    v = rows["vc"].to_numpy(dtype="float64", na_value=np.nan)
-    v = v[~np.isnan(v)]
-    yield (sensor, start, end, len(rows), float(np.median(v)) if v.size else None,
-           int(v.max() - v.min()) if v.size else None)
+    v = sorted(x for x in rows["vc"].tolist() if x is not None and x == x)
+    m = len(v)
+    yield (sensor, start, end, len(rows["vc"]), (v[(m - 1) // 2] + v[m // 2]) / 2 if m else None,
+           int(v[-1] - v[0]) if m else None)
 
 
 def udf_window_process(spark: SparkSession, sf_dir: str, size: str = "10 seconds") -> DataFrame:
